@@ -23,5 +23,5 @@ def cut_to_millis(source: Column, target: Column) -> Column:
     """True when ``target`` equals ``source`` truncated to whole milliseconds and differs from it."""
     return (
         (target != source)
-        & (F.timestampdiff("MICROSECOND", target, source) == micros_within_milli(source))
+        & (F.timestamp_diff("MICROSECOND", target, source) == micros_within_milli(source))
     )
