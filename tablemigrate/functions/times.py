@@ -25,3 +25,20 @@ def cut_to_millis(source: Column, target: Column) -> Column:
         (target != source)
         & (F.timestamp_diff("MICROSECOND", target, source) == micros_within_milli(source))
     )
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """The instant whose UTC wall clock is ``ts``, independent of the session time zone.
+
+    Event-time watermarks need instants; zone-less times are mapped one to one.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())

@@ -64,8 +64,11 @@ def test_duration_quantiles_within_rank_tolerance(spark, sf001):
             assert lo - 1e-6 <= got[s][col] <= hi + 1e-6
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_root, sub):
+    sf001 = f"{data_root}/{sub}"
     got = {r["column_name"]: r for r in compare.approx_distinct_compare_job(spark, sf001).collect()}
+    assert len(got) == 10
     for table, side in (("legacy_entries", "source_distinct"), ("migrated_entries", "target_distinct")):
         for c in got:
             _, [(n,)] = duckdb_rows(f"SELECT count(DISTINCT {c}) FROM {table}", sf001)
