@@ -308,8 +308,65 @@ def stamps_from_log(log: DataFrame) -> DataFrame:
         .groupBy(F.lower("source_object_full_name").alias("_name"), "method")
         .agg(
             F.max_by(
-                F.struct("target_object_full_name", "finished_at", "run_strategy"),
+                F.struct("target_object_full_name", "finished_at", "run_strategy", "run_id"),
                 F.struct("finished_at", "status_id"),
             ).alias("s")
         )
     )
+
+
+def stamp_lineage(objects: DataFrame, log: DataFrame) -> DataFrame:
+    """Provenance stamps after merging the latest successful runs into the source objects.
+
+    For every source object and method the latest successful run (by
+    ``finished_at``, then ``status_id``) replaces the stamp of that method;
+    stamps of other methods stay as they were.  Log names are matched to
+    objects ignoring case.
+    """
+    from tablemigrate.plans.inventory import lineage_stamps
+
+    existing = lineage_stamps(objects).select(
+        "object_id", "method", "target_name", "stamped_at", "stamped_by", "stamp_type"
+    )
+    sources = distinct_objects(objects).where(F.col("catalog_name") == SOURCE_CATALOG).select(
+        "object_id", F.lower(full_name()).alias("_name")
+    )
+    fresh = stamps_from_log(log).join(sources, "_name").select(
+        "object_id",
+        "method",
+        F.col("s.target_object_full_name").alias("target_name"),
+        F.col("s.finished_at").alias("stamped_at"),
+        F.concat(F.lit("run "), F.col("s.run_id").cast("string")).alias("stamped_by"),
+        F.col("s.run_strategy").alias("stamp_type"),
+    )
+    kept = existing.join(fresh.select("object_id", "method"), ["object_id", "method"], "left_anti")
+    return kept.unionByName(fresh)
+
+
+def stamp_lineage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stamp_lineage(read_raw(spark, data_dir, "catalog_objects"), read_raw(spark, data_dir, "sync_status_log"))
+
+
+STAMP_LINEAGE_SQL = """
+WITH o AS (SELECT DISTINCT ON (object_id) * FROM catalog_objects WHERE catalog_name = 'legacy'),
+p AS (SELECT object_id, unnest(properties) AS kv FROM o),
+q AS (SELECT object_id, regexp_extract(kv.key, '^(cloned|upgraded|synced)_(to|by|at|type)$', 1) AS method,
+             regexp_extract(kv.key, '^(cloned|upgraded|synced)_(to|by|at|type)$', 2) AS suffix, kv.value AS value
+      FROM p WHERE regexp_matches(kv.key, '^(cloned|upgraded|synced)_(to|by|at|type)$')),
+e AS (SELECT object_id, method, first(value) FILTER (WHERE suffix = 'to') AS target_name,
+             try_strptime(first(value) FILTER (WHERE suffix = 'at'), '%Y-%m-%d %H:%M:%S') AS stamped_at
+      FROM q GROUP BY 1, 2),
+l AS (SELECT DISTINCT ON (status_id) *, CASE run_strategy WHEN 'clone' THEN 'cloned' WHEN 'ctas' THEN 'upgraded'
+             WHEN 'sync_table' THEN 'synced' WHEN 'sync_external' THEN 'synced' END AS method
+      FROM sync_status_log WHERE sync_status_code = 'SUCCESS'),
+r AS (SELECT lower(source_object_full_name) AS n, method, target_object_full_name, finished_at,
+             row_number() OVER (PARTITION BY lower(source_object_full_name), method
+                                ORDER BY finished_at DESC NULLS LAST, status_id DESC) AS rn
+      FROM l WHERE method IS NOT NULL),
+f AS (SELECT o.object_id, r.method, r.target_object_full_name AS target_name, r.finished_at AS stamped_at
+      FROM r JOIN o ON r.n = lower(o.catalog_name || '.' || o.schema_name || '.' || o.object_name) WHERE r.rn = 1)
+SELECT object_id, method, target_name, stamped_at FROM f
+UNION ALL
+SELECT object_id, method, target_name, stamped_at FROM e
+WHERE (object_id, method) NOT IN (SELECT (object_id, method) FROM f)
+"""

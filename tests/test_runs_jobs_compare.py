@@ -115,3 +115,10 @@ def test_key_cell_diff_reports_only_differing_cells(spark):
     assert got == {(1, "memo"), (2, "posted_at")}
     loss = compare.timestamp_precision_loss(src, dst).collect()
     assert [r["entry_id"] for r in loss] == [2]
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_stamp_lineage_matches_sql(spark, data_root, sub):
+    d = f"{data_root}/{sub}"
+    got = runs.stamp_lineage_job(spark, d).select("object_id", "method", "target_name", "stamped_at")
+    assert_matches_sql(got, runs.STAMP_LINEAGE_SQL, d)
