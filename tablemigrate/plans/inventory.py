@@ -26,8 +26,14 @@ STAMP_METHODS = ("cloned", "upgraded", "synced")
 STAMP_SUFFIXES = ("to", "by", "at", "type")
 
 
-def distinct_objects(objects: DataFrame) -> DataFrame:
-    """One row per ``object_id``; rows that share an id are copies of each other."""
+def distinct_objects(objects: DataFrame, condition=None) -> DataFrame:
+    """One row per ``object_id`` (rows that share an id are copies), optionally filtered first.
+
+    Filtering before the deduplication is equivalent because copies agree on
+    every column, and it lets the filter reach the Parquet scan.
+    """
+    if condition is not None:
+        objects = objects.where(condition)
     return objects.dropDuplicates(["object_id"])
 
 
@@ -59,10 +65,9 @@ def table_inventory(
         types = ["VIEW"]
     else:
         raise ValueError(f"kind must be 'table' or 'view', not {kind!r}")
-    selected = distinct_objects(objects).where(
-        (F.col("catalog_name") == catalog)
-        & (F.col("schema_name") == schema)
-        & F.col("object_type").isin(types)
+    selected = distinct_objects(
+        objects,
+        (F.col("catalog_name") == catalog) & (F.col("schema_name") == schema) & F.col("object_type").isin(types),
     )
     if names is not None:
         wanted = sorted({n.lower() for n in names})
@@ -206,8 +211,8 @@ def blocked_for_format(data_type, target_format: str):
 
 def format_compatibility(objects: DataFrame, formats=CANDIDATE_FORMATS) -> DataFrame:
     """Per source table and candidate format, the columns that format cannot store."""
-    tables = distinct_objects(objects).where(
-        (F.col("catalog_name") == SOURCE_CATALOG) & F.col("object_type").isin(*TABLE_TYPES)
+    tables = distinct_objects(
+        objects, (F.col("catalog_name") == SOURCE_CATALOG) & F.col("object_type").isin(*TABLE_TYPES)
     )
     per_format = [
         tables.select(
@@ -250,13 +255,14 @@ def counterpart_pairs(objects: DataFrame, source_types=None, target_types=None)
     The join key is ``(schema_name, lower(object_name))``, an equi-join that
     hash-partitions both sides.
     """
-    objs = distinct_objects(objects)
-    src = objs.where(F.col("catalog_name") == SOURCE_CATALOG)
+    src_cond = F.col("catalog_name") == SOURCE_CATALOG
     if source_types is not None:
-        src = src.where(F.col("object_type").isin(*source_types))
-    dst = objs.where(F.col("catalog_name") == TARGET_CATALOG)
+        src_cond = src_cond & F.col("object_type").isin(*source_types)
+    dst_cond = F.col("catalog_name") == TARGET_CATALOG
     if target_types is not None:
-        dst = dst.where(F.col("object_type").isin(*target_types))
+        dst_cond = dst_cond & F.col("object_type").isin(*target_types)
+    src = distinct_objects(objects, src_cond)
+    dst = distinct_objects(objects, dst_cond)
     s = src.select([F.col(c).alias("s_" + c) for c in src.columns]).withColumn(
         "_k", F.lower("s_object_name")
     )
@@ -307,8 +313,7 @@ def lineage_stamps(objects: DataFrame) -> DataFrame:
     """
     key_pattern = "^(" + "|".join(STAMP_METHODS) + ")_(" + "|".join(STAMP_SUFFIXES) + ")$"
     props = (
-        distinct_objects(objects)
-        .where(F.col("catalog_name") == SOURCE_CATALOG)
+        distinct_objects(objects, F.col("catalog_name") == SOURCE_CATALOG)
         .select(
             "object_id",
             full_name().alias("source_name"),
@@ -348,8 +353,7 @@ def stale_lineage(objects: DataFrame) -> DataFrame:
     """Stamps whose target is absent from the target catalog (compared ignoring case)."""
     stamps = lineage_stamps(objects)
     targets = (
-        distinct_objects(objects)
-        .where(F.col("catalog_name") == TARGET_CATALOG)
+        distinct_objects(objects, F.col("catalog_name") == TARGET_CATALOG)
         .select(F.lower(full_name()).alias("_target"))
         .distinct()
     )

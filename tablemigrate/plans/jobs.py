@@ -19,8 +19,12 @@ SINGLE_USER_MODES = ("SINGLE_USER", "LEGACY_SINGLE_USER")
 
 
 def current_definitions(exports: DataFrame) -> DataFrame:
-    """The latest export of every job (exports equal in job and time are copies)."""
-    latest = exports.dropDuplicates(["job_id", "exported_at"]).groupBy("job_id").agg(
+    """The latest export of every job.
+
+    Exports equal in job and time are copies, so ``max_by`` needs no prior
+    deduplication: one partial aggregation and one shuffle keyed by job.
+    """
+    latest = exports.groupBy("job_id").agg(
         F.max_by(
             F.struct("exported_at", "job_name", "creator_user_name", "settings"), F.col("exported_at")
         ).alias("c")

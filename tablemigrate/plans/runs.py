@@ -22,8 +22,10 @@ from tablemigrate.sources.tables import read_raw
 QUANTILE_ACCURACY = 10000
 
 
-def distinct_status(log: DataFrame) -> DataFrame:
-    """One row per ``status_id``; re-delivered rows are identical copies."""
+def distinct_status(log: DataFrame, condition=None) -> DataFrame:
+    """One row per ``status_id`` (re-delivered rows are identical copies), optionally filtered first."""
+    if condition is not None:
+        log = log.where(condition)
     return log.dropDuplicates(["status_id"])
 
 
@@ -183,7 +185,7 @@ def error_line(description):
 
 def failure_classes(log: DataFrame) -> DataFrame:
     """Failed attempts grouped by strategy, error class and bracketed error code."""
-    failed = distinct_status(log).where(F.col("sync_status_code") == "FAILED")
+    failed = distinct_status(log, F.col("sync_status_code") == "FAILED")
     line = error_line(F.col("sync_status_description"))
     code_pattern = r"\[([^\]]*)\]"
     classified = failed.select(
@@ -222,7 +224,7 @@ FROM c GROUP BY 1, 2, 3
 
 def migration_progress(objects: DataFrame, log: DataFrame) -> DataFrame:
     """Per source schema: crawled objects migrated, failed or never attempted."""
-    sources = distinct_objects(objects).where(F.col("catalog_name") == SOURCE_CATALOG).select(
+    sources = distinct_objects(objects, F.col("catalog_name") == SOURCE_CATALOG).select(
         "object_id", "schema_name", F.lower(full_name()).alias("_name")
     )
     latest = (
@@ -265,7 +267,7 @@ FROM j GROUP BY 1
 
 def strategy_duration_quantiles(log: DataFrame) -> DataFrame:
     """Rows and approximate 50th and 95th percentile duration (seconds) per strategy."""
-    finished = distinct_status(log).where(F.col("finished_at").isNotNull())
+    finished = distinct_status(log, F.col("finished_at").isNotNull())
     seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at")) / F.lit(1e6)
     return (
         finished.groupBy("run_strategy")
@@ -300,7 +302,7 @@ STAMP_METHOD_BY_STRATEGY = {
 def stamps_from_log(log: DataFrame) -> DataFrame:
     """Per source object name and method: the latest successful target and finish time."""
     mapping = F.create_map(*[F.lit(x) for kv in STAMP_METHOD_BY_STRATEGY.items() for x in kv])
-    ok = distinct_status(log).where(F.col("sync_status_code") == "SUCCESS").withColumn(
+    ok = distinct_status(log, F.col("sync_status_code") == "SUCCESS").withColumn(
         "method", mapping[F.col("run_strategy")]
     )
     return (
@@ -328,7 +330,7 @@ def stamp_lineage(objects: DataFrame, log: DataFrame) -> DataFrame:
     existing = lineage_stamps(objects).select(
         "object_id", "method", "target_name", "stamped_at", "stamped_by", "stamp_type"
     )
-    sources = distinct_objects(objects).where(F.col("catalog_name") == SOURCE_CATALOG).select(
+    sources = distinct_objects(objects, F.col("catalog_name") == SOURCE_CATALOG).select(
         "object_id", F.lower(full_name()).alias("_name")
     )
     fresh = stamps_from_log(log).join(sources, "_name").select(
