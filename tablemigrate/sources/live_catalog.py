@@ -68,3 +68,28 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
         if not t.isTemporary
     ]
     return sorted(names)
+
+
+def list_user_functions(spark: SparkSession, database: str) -> list[str]:
+    """Persistent user functions of ``database``, sorted by code point."""
+    rows = spark.sql(f"SHOW USER FUNCTIONS IN {quote_name(database)}").collect()
+    names = []
+    for r in rows:
+        name = r[0]
+        if "." not in name:
+            name = f"{database}.{name}"
+        names.append(".".join(name.split(".")[-2:]))
+    return sorted(set(names))
+
+
+def describe_function(spark: SparkSession, name: str) -> dict[str, str]:
+    """Labelled fields of ``DESCRIBE FUNCTION EXTENDED``, with the usage JSON of SQL functions merged in."""
+    fields: dict[str, str] = {}
+    for row in spark.sql(f"DESCRIBE FUNCTION EXTENDED {quote_name(name)}").collect():
+        line = row[0]
+        label, _, value = line.partition(":")
+        if label == "Usage" and value.strip().startswith("{"):
+            fields.update(json.loads(value.strip()))
+        elif label and value and label not in fields:
+            fields[label.strip()] = value.strip()
+    return fields

@@ -82,9 +82,11 @@ def test_function_body_rewrite_and_ddl(spark, sf001):
 def test_parameter_comment_versus_default(spark):
     from pyspark.sql import functions as F
 
-    df = spark.createDataFrame([("p0 BIGINT DEFAULT 'n/a'",), ("p1 TIMESTAMP 'to see'",), ("p2 INT",)], "p string")
+    df = spark.createDataFrame(
+        [("p0 BIGINT DEFAULT 'n/a'",), ("p1 TIMESTAMP 'to see'",), ("p2 INT",), ("p3 DOUBLE COMMENT 'x'",)], "p string"
+    )
     got = [r[0] for r in df.select(fc.parameter_clause(F.col("p"))).collect()]
-    assert got == ["p0 BIGINT DEFAULT 'n/a'", "p1 TIMESTAMP COMMENT 'to see'", "p2 INT"]
+    assert got == ["p0 BIGINT DEFAULT 'n/a'", "p1 TIMESTAMP COMMENT 'to see'", "p2 INT", "p3 DOUBLE COMMENT 'x'"]
 
 
 @pytest.mark.parametrize("sub", DIRS)
