@@ -163,8 +163,15 @@ def verify(expected: DataFrame, actual: DataFrame, content: bool = False) -> Non
 STAMP_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
+_USERS: dict[tuple[str, int], str] = {}
+
+
 def current_user(spark: SparkSession) -> str:
-    return spark.sql("SELECT current_user()").collect()[0][0]
+    """The session's user, asked once per session (it cannot change within one)."""
+    key = (spark.sparkContext.applicationId, id(spark))
+    if key not in _USERS:
+        _USERS[key] = spark.sql("SELECT current_user()").collect()[0][0]
+    return _USERS[key]
 
 
 def stamp_source(spark: SparkSession, source: str, method: str, target: str, target_type: str) -> None:
