@@ -4,9 +4,14 @@ Per file the streaming aggregation keeps the earliest and latest listing time
 and the set of (size, modification time) versions seen - all three are
 unaffected by duplicates and by arrival order, so re-delivered or late
 listings give the same result as a batch run.  The state per file is as
-large as its number of versions.  Each micro-batch also queues every version
-not seen before for copying, exactly once: the queue append is skipped when
-the batch id was already written, so a restart never copies twice.
+large as its number of versions.
+
+A second query feeds a copy queue: streaming deduplication on the file
+version emits every version the first time it is seen and never again, so a
+continuous copy picks up each new file version exactly once.  Both queries
+keep what they have seen in Spark's state store, so no micro-batch reads the
+history of its sink, and both write through the idempotent batch sink, so a
+restart from the checkpoint never counts or queues anything twice.
 """
 
 from __future__ import annotations
@@ -16,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemigrate.functions.names import quote_name
-from tablemigrate.sources.live_catalog import table_exists
 from tablemigrate.sources.tables import FILE_LISTINGS
 from tablemigrate.streaming.sinks import append_batch, current_rows
 
 KEYS = ["object_id", "file_path"]
+VERSION_KEYS = KEYS + ["file_size", "modified_at"]
 
 
 def file_state(stream: DataFrame) -> DataFrame:
@@ -31,38 +36,46 @@ def file_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def _apply(batch: DataFrame, batch_id: int, table: str, queue: str) -> None:
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        if table_exists(spark, table):
-            before = current_rows(spark, table, KEYS).select(*KEYS, F.col("version_set").alias("_old"))
-            fresh = batch.join(before, KEYS, "left")
-        else:
-            fresh = batch.withColumn("_old", F.lit(None).cast(batch.schema["version_set"].dataType))
-        new_versions = fresh.select(
-            *KEYS, F.explode(F.array_except("version_set", F.coalesce("_old", F.array()))).alias("v")
-        ).select(*KEYS, "v.file_size", "v.modified_at")
-        append_batch(new_versions, batch_id, queue)
-        append_batch(batch, batch_id, table)
-    finally:
-        batch.unpersist()
-
-
 def start(
     spark: SparkSession,
     source_dir: str,
     checkpoint: str,
     table: str,
-    copy_queue: str,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Keep the per-file state table current from listing files arriving in ``source_dir``."""
     stream = spark.readStream.schema(FILE_LISTINGS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     writer = (
         file_state(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _apply(batch, batch_id, table, copy_queue))
+        .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def new_versions(stream: DataFrame) -> DataFrame:
+    """Each (file, size, modification time) the first time the stream carries it."""
+    return stream.dropDuplicates(VERSION_KEYS).select(*VERSION_KEYS, F.col("listed_at").alias("queued_from"))
+
+
+def start_copy_queue(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    queue: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append every newly seen file version to ``queue``, once."""
+    stream = spark.readStream.schema(FILE_LISTINGS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    writer = (
+        new_versions(stream)
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, queue))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -77,4 +90,5 @@ def results(spark: SparkSession, table: str) -> DataFrame:
 
 
 def copy_queue_rows(spark: SparkSession, queue: str) -> DataFrame:
-    return spark.table(quote_name(queue))
+    """The queued file versions, without the sink's batch tag."""
+    return spark.table(quote_name(queue)).select(*VERSION_KEYS, "queued_from")
