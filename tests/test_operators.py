@@ -264,3 +264,36 @@ def test_status_log_load_quarantines_and_is_idempotent(spark, ns):
     assert first == second == [1, 5]
     reasons = {r["status_id"]: r["quarantine_reason"] for r in spark.table(quarantine).collect()}
     assert reasons == {2: "UNKNOWN_STATUS_CODE", 3: "FINISHED_BEFORE_STARTED", 4: "CODE_AND_FINISH_DISAGREE"}
+
+
+def test_resync_creates_recreates_refuses_and_is_idempotent(spark, ns):
+    src, dst = ns("rs_src"), ns("rs_dst")
+    root = ns.root
+    # Sources: external tables over files; targets made up to drift in different ways.
+    spark.sql(f"CREATE TABLE {src}.a (id INT, p STRING) USING parquet PARTITIONED BY (p) LOCATION '{root}/files/a'")
+    spark.sql(f"INSERT INTO {src}.a VALUES (1, 'x'), (1, 'x'), (2, NULL)")
+    spark.sql(f"CREATE TABLE {src}.b (id INT) USING parquet LOCATION '{root}/files/b'")
+    spark.sql(f"INSERT INTO {src}.b VALUES (5)")
+    spark.sql(f"CREATE TABLE {src}.c (id INT) USING parquet LOCATION '{root}/files/c'")
+    spark.sql(f"INSERT INTO {src}.c VALUES (6)")
+    spark.sql(f"CREATE TABLE {dst}.b (id INT) USING orc LOCATION '{root}/old/b'")
+    spark.sql(f"CREATE TABLE {dst}.c (id BIGINT) USING parquet")
+    spark.sql(f"INSERT INTO {dst}.c VALUES (99)")
+    pairs = [(f"{src}.{t}", f"{dst}.{t}") for t in ("a", "b", "c")]
+
+    first = {r["target_name"].split(".")[-1]: r for r in rg.resync_tables(spark, pairs, parallelism=2).collect()}
+    assert (first["a"]["action"], first["a"]["status"]) == ("CREATE", SUCCESS)
+    assert (first["b"]["action"], first["b"]["status"]) == ("RECREATE", SUCCESS)
+    assert (first["c"]["action"], first["c"]["status"]) == ("REFUSE", FAILED)
+    for t in ("a", "b"):
+        assert sorted(map(tuple, spark.table(f"{dst}.{t}").collect()), key=repr) == sorted(
+            map(tuple, spark.table(f"{src}.{t}").collect()), key=repr)
+        assert describe_table(spark, f"{dst}.{t}").type == "EXTERNAL"
+        assert describe_table(spark, f"{src}.{t}").properties.get("synced_to") == f"{dst}.{t}"
+    # The refused managed target keeps its own rows.
+    assert [tuple(r) for r in spark.table(f"{dst}.c").collect()] == [(99,)]
+
+    stamp = describe_table(spark, f"{src}.a").properties["synced_at"]
+    second = {r["target_name"].split(".")[-1]: r for r in rg.resync_tables(spark, pairs).collect()}
+    assert [second[t]["action"] for t in ("a", "b", "c")] == ["IN_SYNC", "IN_SYNC", "REFUSE"]
+    assert describe_table(spark, f"{src}.a").properties["synced_at"] == stamp
