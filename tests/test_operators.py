@@ -297,3 +297,32 @@ def test_resync_creates_recreates_refuses_and_is_idempotent(spark, ns):
     second = {r["target_name"].split(".")[-1]: r for r in rg.resync_tables(spark, pairs).collect()}
     assert [second[t]["action"] for t in ("a", "b", "c")] == ["IN_SYNC", "IN_SYNC", "REFUSE"]
     assert describe_table(spark, f"{src}.a").properties["synced_at"] == stamp
+
+
+def test_clone_tables_batches_verification_and_keeps_clone_semantics(spark, ns, source):
+    src, dst = ns("ct_src"), ns("ct_dst")
+    spark.sql(f"CREATE TABLE {src}.parts (id INT, p STRING) USING parquet PARTITIONED BY (p)")
+    spark.sql(f"INSERT INTO {src}.parts VALUES (1, 'x'), (1, 'x'), (2, NULL), (3, 'y')")
+    spark.sql(f"CREATE TABLE {src}.empty (id INT) USING orc")
+    # A CSV source with a binary column, made up so that the copy must refuse it.
+    spark.sql(f"CREATE TABLE {src}.blob (id INT, b BINARY) USING csv")
+    spark.sql(f"CREATE TABLE {dst}.existing (id INT) USING parquet")
+    spark.sql(f"INSERT INTO {dst}.existing VALUES (42)")
+    pairs = [
+        (source, f"{dst}.entries"),
+        (f"{src}.parts", f"{dst}.parts"),
+        (f"{src}.empty", f"{dst}.empty"),
+        (f"{src}.blob", f"{dst}.blob"),
+        (f"{src}.parts", f"{dst}.existing"),
+        (f"{src}.empty", f"{dst}.PARTS"),
+    ]
+    outcomes = cp.clone_tables(spark, pairs, parallelism=3, batch_size=2)
+    assert [o.code for o in outcomes] == [SUCCESS, SUCCESS, SUCCESS, FAILED, SUCCESS, SUCCESS]
+    assert "binary" in outcomes[3].description
+    assert rows(spark.table(f"{dst}.entries")) == rows(spark.table(source))
+    assert describe_table(spark, source).properties["cloned_to"] == f"{dst}.entries"
+    assert sorted(map(tuple, spark.table(f"{dst}.existing").collect()), key=repr) == sorted(
+        map(tuple, spark.table(f"{src}.parts").collect()), key=repr)
+    # The later pair with the same (case-insensitive) target replaced the first copy through the swap.
+    assert spark.table(f"{dst}.parts").count() == 0
+    assert "cloned_to" not in describe_table(spark, f"{src}.blob").properties
