@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a folder; use the configured one when present."""
+    """Make sure reliable checkpoints have a folder; use the configured one when present.
+
+    Without a setting, only a session whose tasks all run in this process gets a
+    temporary folder; on a cluster the missing setting is an error.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.match(r"local($|\[)", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
