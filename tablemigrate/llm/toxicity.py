@@ -21,8 +21,9 @@ from tablemigrate.llm.words import column, split_words
 FOLDS, HELD_OUT = 3, 1
 TRAINING_ROWS = 8_000
 THRESHOLD = 0.7
-#: Documents of the sample that must hold a term for it to have weights.
-LEAST_DOCUMENTS = 5
+#: Standard deviations by which a term's count among toxic documents must differ from its
+#: share, for it to have weights.  In long documents the many others would only add noise.
+LEAST_DEVIATION = 4.0
 FACTORS = 4
 EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~«»„“”‘’…–—¿¡"
 
@@ -72,39 +73,41 @@ def document_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np
     return np.divmod(pairs, max(1, len(known)))
 
 
-def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, epochs: int = 12, seed: int = 1) -> Machine:
+def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 5_000, seed: int = 1) -> Machine:
     """Fit by mini-batch gradient descent with a step of its own for each parameter.
 
     ``rows`` and ``terms`` name each document's distinct terms, in order of ``rows``.
-    Weights shrink towards 0 by a constant, so terms that tell nothing end at 0.
+    Weights shrink towards 0 by a constant, so terms that tell little end at 0.
     """
+    share = min(max(labels.mean(), 1e-3), 1 - 1e-3) if len(labels) else 0.5
     known, terms, counts = np.unique(terms, return_inverse=True, return_counts=True)
-    kept = counts[terms] >= LEAST_DOCUMENTS
-    number = np.cumsum(counts >= LEAST_DOCUMENTS) - 1
-    rows, terms, known = rows[kept], number[terms[kept]], known[counts >= LEAST_DOCUMENTS]
+    toxic = np.bincount(terms, labels[rows], len(known))
+    telling = np.abs(toxic - counts * share) >= LEAST_DEVIATION * np.sqrt(counts * share * (1 - share))
+    kept, number = telling[terms], np.cumsum(telling) - 1
+    rows, terms, known = rows[kept], number[terms[kept]], known[telling]
     starts = np.searchsorted(rows, np.arange(len(labels) + 1))
     rng = np.random.default_rng(seed)
-    share = min(max(labels.mean(), 1e-3), 1 - 1e-3) if len(labels) else 0.5
     params = np.concatenate([np.zeros((len(known), 1)), rng.normal(0, 0.01, (len(known), FACTORS))], axis=1)
     squares, bias = np.full_like(params, 1e-2), float(np.log(share / (1 - share)))
-    for _ in range(epochs):
-        order = rng.permutation(len(labels))
-        for some in np.array_split(order, max(1, len(order) // 64)):
+    raised = np.sqrt((1 - share) / share)  # toxic documents are few, and missing one costs more
+    batches = max(1, len(labels) // 64)
+    for _ in range(-(-steps // batches) if len(known) else 0):
+        for some in np.array_split(rng.permutation(len(labels)), batches):
             sizes = starts[some + 1] - starts[some]
             cuts = np.concatenate([[0], np.cumsum(sizes)])
             at = np.arange(cuts[-1]) + np.repeat(starts[some] - cuts[:-1], sizes)
             used = terms[at]
             model = Machine(known, params[:, 0], params[:, 1:], bias)
-            error = sigmoid(model.margin(used, cuts)) - labels[some]
+            error = (sigmoid(model.margin(used, cuts)) - labels[some]) * np.where(labels[some] > 0, raised, 1)
             sums = segment_sums(params[used, 1:], cuts)
             each = np.repeat(np.arange(len(some)), sizes)
             slopes = np.concatenate([np.ones((len(used), 1)), sums[each] - params[used, 1:]], axis=1) * error[each, None]
             mine, place = np.unique(used, return_inverse=True)
             step = np.stack([np.bincount(place, slopes[:, k], len(mine)) for k in range(1 + FACTORS)], axis=1) / len(some)
             squares[mine] += step**2
-            rate = 0.1 / np.sqrt(squares[mine])
+            rate = 0.3 / np.sqrt(squares[mine])
             moved = params[mine] - rate * step
-            params[mine] = np.sign(moved) * np.maximum(0, np.abs(moved) - rate * 1e-4)
+            params[mine] = np.sign(moved) * np.maximum(0, np.abs(moved) - rate * 1e-5)
             bias -= 0.05 * error.mean()
     return Machine(known, params[:, 0].copy(), params[:, 1:].copy(), bias)
 
