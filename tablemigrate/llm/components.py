@@ -1,0 +1,36 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablemigrate.session import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``label``, the smallest node of its component, for all nodes of links (``a``, ``b``).
+
+    Each round ties every node's larger neighbours, then its smaller ones, to the smallest
+    node around it, until all components are stars.  That takes few rounds, and no row ever
+    holds more than one link.
+    """
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    down, before = cut_lineage(down), None
+    while True:
+        around = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        joined = large.join(least, "a")
+        small = joined.select("a", F.col("m").alias("b")).unionByName(
+            joined.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        )
+        down = cut_lineage(small.where("a > b").distinct())
+        state = down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return down.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
+        down.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    )
