@@ -222,6 +222,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
     )
 
 
+def without_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` without those whose group has a smaller ``doc_id``."""
+    groups = near_duplicate_groups(docs, size, similarity)
+    dropped = counted(groups.where(~F.col("kept")).select("doc_id").distinct())
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are 85 percent alike or more."""
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), 3, 0.85)
