@@ -9,8 +9,6 @@ the query exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 NEAREST = 20
 LINES = 128
 #: Share of a block's vectors that must collide often enough before widening ends.
-VERIFIED = 0.15
+VERIFIED = 0.1
 #: Share of the lines on which a vector must collide.
 COLLISIONS = 0.6
 BLOCK_VECTORS = 16_384
@@ -34,7 +32,7 @@ def lines(dimensions: int, seed: int = 1) -> np.ndarray:
     return np.concatenate(found)[:LINES]
 
 
-def search(queries: np.ndarray, vectors: np.ndarray, longest: float, nearest: int) -> Iterator[np.ndarray]:
+def search(queries: np.ndarray, vectors: np.ndarray, longest: float, nearest: int) -> list[np.ndarray]:
     """For each query, the rows of vectors that collide often, at least ``nearest`` if there are.
 
     One more dimension makes all vectors as long as the longest; then the largest inner
@@ -44,25 +42,29 @@ def search(queries: np.ndarray, vectors: np.ndarray, longest: float, nearest: in
     lengths = np.linalg.norm(queries, axis=1, keepdims=True)
     across = lines(vectors.shape[1] + 1)
     values = across @ np.column_stack([vectors, extra]).T
-    asked = np.column_stack([queries / lengths * longest, np.zeros(len(queries))]) @ across.T
+    asked = across @ np.column_stack([queries / lengths * longest, np.zeros(len(queries))]).T
     order = np.argsort(values, axis=1)
     ordered = np.take_along_axis(values, order, axis=1)
     ranks = np.empty(order.shape, np.uint16)
     np.put_along_axis(ranks, order, np.arange(order.shape[1], dtype=np.uint16)[None], axis=1)
     least = min(len(vectors), nearest + 1 + int(VERIFIED * len(vectors)))
-    start = longest / np.sqrt(vectors.shape[1])
-    for query in asked:
-        width = start
-        while True:
-            low = np.array([np.searchsorted(o, v - width) for o, v in zip(ordered, query, strict=True)])
-            high = np.array([np.searchsorted(o, v + width, "right") for o, v in zip(ordered, query, strict=True)])
-            # A rank is in its window if its distance from the start is below the length.
-            inside = (ranks - low[:, None].astype(np.uint16)) < (high - low)[:, None].astype(np.uint32)
-            found = np.flatnonzero(inside.sum(axis=0, dtype=np.uint8) >= COLLISIONS * LINES)
-            if len(found) >= least:
-                yield found
-                break
-            width *= 1.25
+    found: list[np.ndarray] = [order[0]] * len(queries)
+    open_, width, past = np.arange(len(queries)), longest / np.sqrt(vectors.shape[1]), np.empty_like(ranks)
+    while len(open_):
+        low = np.stack([np.searchsorted(o, a[open_] - width) for o, a in zip(ordered, asked, strict=True)])
+        high = np.stack([np.searchsorted(o, a[open_] + width, "right") for o, a in zip(ordered, asked, strict=True)])
+        spans, low, wider = (high - low).astype(np.uint16), low.astype(np.uint16), []
+        for k, query in enumerate(open_):
+            # A rank is in its window if its distance from the start is below the window's length.
+            np.subtract(ranks, low[:, k, None], out=past)
+            collisions = (past < spans[:, k, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            near = np.flatnonzero(collisions >= COLLISIONS * LINES)
+            if len(near) >= least:
+                found[query] = near
+            else:
+                wider.append(query)
+        open_, width = np.array(wider, int), width * 1.1
+    return found
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> DataFrame:
