@@ -36,23 +36,24 @@ def windows(text: str, key: str, rows: DataFrame) -> DataFrame:
     A text with fewer words than a window is one window; one without words has none.
     """
     marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
-    words = F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}\p{{M}}{NAME}]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}\p{{M}}{NAME}]+"), lambda w: w != "")
 
     def slot(word: Column) -> Column:
-        lower = F.lower(word)
         return (
-            F.when(F.substring(word, 1, 1) == NAME, F.lit("<name>"))
-            .when(F.substring(word, 1, 1).between("0", "9"), F.lit("<number>"))
-            .when(lower.isin(UNITS), F.lit("<unit>"))
-            .otherwise(lower)
+            F.when(word < "a", F.when(F.substring(word, 1, 1) == NAME, F.lit("<name>")).otherwise(F.lit("<number>")))
+            .when(word.isin(UNITS), F.lit("<unit>"))
+            .otherwise(word)
         )
 
-    # Each word is two numbers: of its template, and of itself where a placeholder hides it, else 0.
-    pairs = F.transform(words, lambda w: F.struct(slot(w).alias("t"), F.lower(w).alias("w")))
-    coded = rows.select(F.col(key).alias(key), pairs.alias("pairs")).select(
+    # What a placeholder hides is hashed too; most texts have none, and then nothing is kept of it.
+    hides = lambda w: (w < "a") | w.isin(UNITS)
+    coded = rows.select(F.col(key).alias(key), words.alias("words")).select(
         key,
-        F.transform("pairs", lambda p: F.xxhash64(p["t"])).alias("marks"),
-        F.transform("pairs", lambda p: F.when(p["t"] == p["w"], 0).otherwise(F.xxhash64(p["w"]))).alias("hidden"),
+        F.transform("words", lambda w: F.xxhash64(slot(w))).alias("marks"),
+        F.when(
+            F.exists("words", hides),
+            F.transform("words", lambda w: F.when(hides(w), F.xxhash64(F.ltrim(w, F.lit(NAME)))).otherwise(0)),
+        ).alias("hidden"),
     )
     size = F.size("marks")
 

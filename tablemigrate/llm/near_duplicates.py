@@ -6,9 +6,9 @@ elements in a small bitmap, tells from an exclusive-or how alike two classes are
 that pass are confirmed on the full sets.
 
 A band can hold a great many near copies of one text, so not all of its pairs are compared.
-Every class is first compared with one centre of its bands, twice, which joins nearly all
-near copies.  Only pairs that are still in different groups are then compared in full; so
-no link that could join two groups is left out.
+Every class is first compared with one centre of its bands, and those left over with
+centres of all their bands, which joins nearly all near copies.  Only pairs that are still in
+different groups are then compared in full; so no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ BAND_ROWS = 5
 SKETCH_LONGS = 8
 #: Odds of missing a pair that is just alike enough.
 MISSES = 1e-5
-ROUNDS = 2
+#: Comparisons with centres before the full one.
+ROUNDS = 3
 
 
 def bands_for(similarity: float) -> int:
@@ -180,23 +181,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
             current = current.join(labels, F.col("class") == F.col("node"), "left")
             label = F.coalesce("label", "class")
         current = current.select("class", "band", label.alias("label"))
-        if turn < ROUNDS:
-            order = F.struct(F.xxhash64(F.lit(turn), "class").alias("order"), F.col("class"), F.col("label"))
+        if turn == 0:
+            order = F.struct(F.xxhash64("class").alias("order"), F.col("class"))
             centres = current.groupBy("band").agg(F.min(order).alias("centre"))
             pairs = (
                 current.join(centres, "band")
-                .where(F.col("label") != F.col("centre.label"))
+                .where(F.col("class") != F.col("centre.class"))
                 .groupBy("class")
                 .agg(F.min("centre").alias("centre"))
                 .select(F.col("centre.class").alias("a"), F.col("class").alias("b"))
             )
         else:
-            # In each band, the classes outside its largest group meet all those of other groups.
             main = current.groupBy("band", "label").count().groupBy("band")
             main = main.agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("groups"))
             mixed = current.join(main.where("groups > 1").select("band", "main"), "band")
             left = mixed.where("label != main").select("band", F.col("class").alias("x"), F.col("label").alias("label_x"))
-            right = mixed.select("band", F.col("class").alias("y"), F.col("label").alias("label_y"))
+            right = mixed.select("band", F.col("class").alias("y"), F.col("label").alias("label_y"), "main")
+            if turn < ROUNDS:  # another centre in each band, out of its largest group
+                order = F.struct(F.xxhash64(F.lit(turn), "band", "y"), "y", "label_y")
+                right = right.where("label_y = main").groupBy("band").agg(F.min(order).alias("one")).select("band", "one.*")
             pairs = left.join(right, "band").where("label_x != label_y")
             pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         alike(pairs).write.mode("append").parquet(f"{folder}/links")
