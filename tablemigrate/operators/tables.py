@@ -102,26 +102,35 @@ def schema_signature(df: DataFrame) -> list[tuple[str, T.DataType]]:
 def count_both(expected: DataFrame, actual: DataFrame) -> tuple[int, int]:
     """Row counts of two DataFrames computed in a single Spark job."""
     row = (
-        expected.select(F.lit(1).alias("_e"), F.lit(0).alias("_a"))
-        .unionByName(actual.select(F.lit(0).alias("_e"), F.lit(1).alias("_a")))
-        .agg(F.coalesce(F.sum("_e"), F.lit(0)).alias("e"), F.coalesce(F.sum("_a"), F.lit(0)).alias("a"))
+        expected.select(F.lit(1).alias("__expected"), F.lit(0).alias("__actual"))
+        .unionByName(actual.select(F.lit(0).alias("__expected"), F.lit(1).alias("__actual")))
+        .agg(F.coalesce(F.sum("__expected"), F.lit(0)).alias("e"), F.coalesce(F.sum("__actual"), F.lit(0)).alias("a"))
         .collect()[0]
     )
     return int(row["e"]), int(row["a"])
 
 
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table with the files it has now.
+
+    A session remembers a table's files, so those that another writer added since would be missed.
+    """
+    spark.catalog.refreshTable(quote_name(name))
+    return spark.table(quote_name(name))
+
+
 def content_difference(expected: DataFrame, actual: DataFrame) -> tuple[int, int]:
     """Rows left over in ``expected - actual`` and ``actual - expected`` as multisets."""
     cols = expected.columns
     mult = (
-        expected.select(*cols, F.lit(1).alias("_e"), F.lit(0).alias("_a"))
-        .unionByName(actual.select(*cols, F.lit(0).alias("_e"), F.lit(1).alias("_a")))
+        expected.select(*cols, F.lit(1).alias("__expected"), F.lit(0).alias("__actual"))
+        .unionByName(actual.select(*cols, F.lit(0).alias("__expected"), F.lit(1).alias("__actual")))
         .groupBy(*cols)
-        .agg(F.sum("_e").alias("e"), F.sum("_a").alias("a"))
+        .agg(F.sum("__expected").alias("__expected"), F.sum("__actual").alias("__actual"))
     )
     row = mult.agg(
-        F.coalesce(F.sum(F.greatest(F.col("e") - F.col("a"), F.lit(0))), F.lit(0)).alias("missing"),
-        F.coalesce(F.sum(F.greatest(F.col("a") - F.col("e"), F.lit(0))), F.lit(0)).alias("extra"),
+        F.coalesce(F.sum(F.greatest(F.col("__expected") - F.col("__actual"), F.lit(0))), F.lit(0)).alias("missing"),
+        F.coalesce(F.sum(F.greatest(F.col("__actual") - F.col("__expected"), F.lit(0))), F.lit(0)).alias("extra"),
     ).collect()[0]
     return int(row["missing"]), int(row["extra"])
 

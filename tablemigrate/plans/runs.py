@@ -180,7 +180,7 @@ FROM r WHERE rn = 1 AND sync_status_code IS DISTINCT FROM 'SUCCESS'
 def error_line(description):
     """The last line of a traceback that is not blank."""
     lines = F.filter(F.split(description, "\n", -1), lambda line: trim_ws(line) != "")
-    return F.element_at(lines, -1)
+    return F.try_element_at(lines, F.lit(-1))
 
 
 def failure_classes(log: DataFrame) -> DataFrame:

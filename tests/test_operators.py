@@ -326,3 +326,20 @@ def test_clone_tables_batches_verification_and_keeps_clone_semantics(spark, ns,
     # The later pair with the same (case-insensitive) target replaced the first copy through the swap.
     assert spark.table(f"{dst}.parts").count() == 0
     assert "cloned_to" not in describe_table(spark, f"{src}.blob").properties
+
+
+def test_files_added_by_another_writer_are_copied(spark, ns):
+    table, copy = f"{ns('src')}.grown", f"{ns('dst')}.grown"
+    frame(spark, ENTRIES, ODD_ROWS).write.format("parquet").saveAsTable(table)
+    assert spark.table(table).count() == 6
+    manifest = f"{copy}_manifest"
+    cp.refresh_copy(spark, table, copy, manifest)
+    # Plain files come and go without the session's knowledge.
+    folder = describe_table(spark, table).location.removeprefix("file:")
+    part = next(f for f in os.listdir(folder) if f.startswith("part-"))
+    with open(os.path.join(folder, part), "rb") as old, open(os.path.join(folder, f"part-new-{uuid.uuid4().hex}.parquet"), "wb") as new:
+        new.write(old.read())
+    cp.refresh_copy(spark, table, copy, manifest)
+    assert cp.clone_table(spark, table, f"{copy}_clone").code == SUCCESS
+    grown = spark.read.schema(ENTRIES).parquet(folder).count()
+    assert grown > 6 and spark.table(copy).count() == spark.table(f"{copy}_clone").count() == grown
