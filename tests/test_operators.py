@@ -333,7 +333,7 @@ def test_files_added_by_another_writer_are_copied(spark, ns):
     frame(spark, ENTRIES, ODD_ROWS).write.format("parquet").saveAsTable(table)
     assert spark.table(table).count() == 6
     manifest = f"{copy}_manifest"
-    cp.refresh_copy(spark, table, copy, manifest)
+    assert cp.copy_with_manifest(spark, table, copy, manifest).code == SUCCESS
     # Plain files come and go without the session's knowledge.
     folder = describe_table(spark, table).location.removeprefix("file:")
     part = next(f for f in os.listdir(folder) if f.startswith("part-"))
