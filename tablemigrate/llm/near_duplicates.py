@@ -2,13 +2,16 @@
 
 Documents with equal sets are one class from the start.  Each class has a MinHash sample;
 bands of it bring candidates together, and an odd sketch, the parity of the sample's
-elements in a small bitmap, tells from an exclusive-or how alike two classes are.  Pairs
-that pass are confirmed on the full sets.
-
-A band can hold a great many near copies of one text, so not all of its pairs are compared.
-Every class is first compared with one centre of its bands, and those left over with
-centres of all their bands, which joins nearly all near copies.  Only pairs that are still in
-different groups are then compared in full; so no link that could join two groups is left out.
+elements in a small bitmap, tells from an exclusive-or how alike two classes are.  A second
+bitmap holds the parity of the whole set: it never differs in more bits than the sets in
+shingles, so it rules out pairs of short texts without error.  Pairs that pass are confirmed
+on the full sets.
+
+A band can hold a great many near copies of one text, so not all of its pairs are compared in
+full.  Every class is first compared with one centre of its bands, and those left over with
+the class of another group in their bands whose sketch is nearest, which joins nearly all
+near copies.  All pairs that are still in different groups, and that sizes and sketches allow,
+are then compared in full; so no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -34,8 +37,10 @@ BAND_ROWS = 5
 SKETCH_LONGS = 8
 #: Odds of missing a pair that is just alike enough.
 MISSES = 1e-5
-#: Comparisons with centres before the full one.
+#: Comparisons with centres and nearest classes before the full one.
 ROUNDS = 3
+#: Members of a band that one task compares with the others.
+BLOCK = 1000
 
 
 def bands_for(similarity: float) -> int:
@@ -83,6 +88,10 @@ def signatures(docs: DataFrame, size: int, bands: int) -> DataFrame:
             bits = np.zeros((len(full), 64 * SKETCH_LONGS), np.uint8)
             np.bitwise_xor.at(bits, (np.arange(len(full))[:, None], spots.astype(np.int64)), 1)
             sketch = np.packbits(bits, axis=1).view(np.int64)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(starts)) * 64 * SKETCH_LONGS
+            spots = owner + (mix(sets) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64)
+            whole = np.bincount(spots, minlength=batch.num_rows * 64 * SKETCH_LONGS).reshape(batch.num_rows, -1) & 1
+            sketch = np.hstack([sketch, np.packbits(whole[full].astype(np.uint8), axis=1).view(np.int64)])
 
             place = np.full(batch.num_rows, -1)
             place[full] = np.arange(len(full))
@@ -116,15 +125,25 @@ def band_key(lows: np.ndarray, band: int) -> np.ndarray:
     return key
 
 
-def sketches_agree(similarity: float, samples: int) -> Column:
-    """Whether the sketches ``sketch_a`` and ``sketch_b`` allow the similarity.
+def distance(first: int) -> Column:
+    """Bits in which ``sketch_a`` and ``sketch_b`` differ, in the bitmap that begins at long ``first``."""
+    longs = range(first, first + SKETCH_LONGS)
+    return sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in longs)
+
+
+def may_be_alike(similarity: float, samples: int) -> Column:
+    """Whether set sizes ``size_a`` and ``size_b`` and the bitmaps allow the similarity.
 
-    Each sample that differs flips two bits; five standard deviations are granted.
+    Sizes and the bitmap of whole sets never rule out a pair that is alike.  For the bitmap
+    of samples, each sample that differs flips two bits; five standard deviations are granted.
     """
     differing = samples * (1 - similarity) + 5 * math.sqrt(samples * similarity * (1 - similarity))
     size = 64 * SKETCH_LONGS
     most = size / 2 * (1 - math.exp(-4 * differing / size)) + 2 * math.sqrt(differing)
-    return sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_LONGS)) <= most
+    percent = round(100 * similarity)
+    sizes = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    sets = (100 + percent) * distance(SKETCH_LONGS) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return sizes & sets & (distance(0) <= most)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -145,6 +164,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
     """
     spark, bands = docs.sparkSession, bands_for(similarity)
     folder = new_folder(spark, "near-duplicates")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     signatures(docs, size, bands).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     named = signed.where("doc_id is not null and class is not null")
@@ -166,12 +186,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
     texts.mapInArrow(full_sets, "class binary, shingles array<long>").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    sketches = named.join(wanted.select("doc_id", "class"), ["doc_id", "class"], "left_semi").select("class", "sketch")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sketches.toDF(side, f"sketch_{side}"), side)
-        return confirmed(pairs.where(sketches_agree(similarity, bands * BAND_ROWS)).select("a", "b"), sets, similarity)
+    sketches = named.join(wanted.select("doc_id", "class"), ["doc_id", "class"], "left_semi")
+    sketches = sketches.groupBy("class").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    possible = may_be_alike(similarity, bands * BAND_ROWS)
 
     links, labels = None, None
     for turn in range(ROUNDS + 1):
@@ -191,18 +208,29 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
                 .agg(F.min("centre").alias("centre"))
                 .select(F.col("centre.class").alias("a"), F.col("class").alias("b"))
             )
+            for side in "ab":
+                pairs = pairs.join(sketches.toDF(side, f"size_{side}", f"sketch_{side}"), side)
+            pairs = pairs.where(possible).select("a", "b")
         else:
-            main = current.groupBy("band", "label").count().groupBy("band")
-            main = main.agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("groups"))
-            mixed = current.join(main.where("groups > 1").select("band", "main"), "band")
-            left = mixed.where("label != main").select("band", F.col("class").alias("x"), F.col("label").alias("label_x"))
-            right = mixed.select("band", F.col("class").alias("y"), F.col("label").alias("label_y"), "main")
-            if turn < ROUNDS:  # another centre in each band, out of its largest group
-                order = F.struct(F.xxhash64(F.lit(turn), "band", "y"), "y", "label_y")
-                right = right.where("label_y = main").groupBy("band").agg(F.min(order).alias("one")).select("band", "one.*")
-            pairs = left.join(right, "band").where("label_x != label_y")
-            pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        alike(pairs).write.mode("append").parquet(f"{folder}/links")
+            main = current.groupBy("band", "label").count().groupBy("band").agg(
+                F.max_by("label", F.struct("count", "label")).alias("main"),
+                F.count("*").alias("groups"),
+                F.ceil(F.sum("count") / BLOCK).cast("int").alias("blocks"),
+            )
+            mixed = current.join(main.where("groups > 1").drop("groups"), "band").join(sketches, "class")
+            block = F.pmod(F.xxhash64("class"), "blocks").cast("int")
+            left = mixed.where("label != main").select("band", block, "label", "class", "size", "sketch")
+            blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+            right = mixed.select("band", blocks, "label", "class", "size", "sketch")
+            left = left.toDF("band", "block", "label_a", "a", "size_a", "sketch_a").repartition(tasks, "band", "block")
+            right = right.toDF("band", "block", "label_b", "b", "size_b", "sketch_b").repartition(tasks, "band", "block")
+            # Bitmaps are compared where the band is joined, so only possible pairs move on.
+            pairs = left.join(right, ["band", "block"]).where((F.col("label_a") != F.col("label_b")) & possible)
+            if turn < ROUNDS:
+                near = F.min(F.struct(distance(SKETCH_LONGS).alias("distance"), F.xxhash64(F.lit(turn), "b"), "b"))
+                pairs = pairs.groupBy("a").agg(near.alias("near")).select("a", F.col("near.b").alias("b"))
+            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        confirmed(pairs, sets, similarity).write.mode("append").parquet(f"{folder}/links")
         links = spark.read.schema("a binary, b binary").parquet(f"{folder}/links")
         labels = connected_components(links)
 
