@@ -274,7 +274,8 @@ def sibling_name(name: str, suffix: str) -> str:
 
 def rename(spark: SparkSession, old: str, new: str) -> None:
     spark.sql(f"ALTER TABLE {quote_name(old)} RENAME TO {quote_name(new)}")
-    repair_partitions(spark, new)
+    if describe_table(spark, new).type == "MANAGED":  # files of external tables do not move
+        repair_partitions(spark, new)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -296,15 +297,15 @@ def swap_in(
     """
     backup = sibling_name(final, f"backup_{unique_suffix()}")
     had_old = table_exists(spark, final)
-    if had_old:
-        rename(spark, final, backup)
     try:
+        if had_old:
+            rename(spark, final, backup)
         rename(spark, stage, final)
         check(final)
     except BaseException:
-        if table_exists(spark, final) and had_old:
-            rename(spark, final, stage)
-        if had_old:
+        if had_old and table_exists(spark, backup):
+            if table_exists(spark, final):
+                rename(spark, final, stage)
             rename(spark, backup, final)
         raise
     if had_old:

@@ -133,19 +133,26 @@ def ddl_template_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ddl_inventory_check ---------------------------------------------------------
 
-# One item of a column list: text up to a comma that lies outside brackets and quotes.
-_ITEM = (
-    "(?:" + _QUOTED + "|" + _BACKQUOTED + r"|[^'`()<>\[\],]++"
-    + r"|\((?:" + _nested(3) + r")*+\)"
-    + r"|<(?:" + _nested(3) + r")*+>"
-    + r"|\[(?:" + _nested(3) + r")*+\])++"
-)
+# Parts of a column list: quoted text, single brackets and commas, and what lies between them.
+_PART = _QUOTED + "|" + _BACKQUOTED + r"|[^'`()<>\[\],]++|[()<>\[\],]"
+_ITEM_END = "\x01"
 
 
 def schema_column_names(table_schema: Column) -> Column:
-    """First word of each top-level item of a column list, back-quotes removed."""
-    items = F.regexp_extract_all(table_schema, F.lit(_ITEM), 0)
-    names = F.transform(items, lambda it: F.regexp_extract(it, r"^\s*(`[^`]*`|[^\s`]+)", 1))
+    """First word of each top-level item of a column list, back-quotes removed.
+
+    Brackets are counted, so types may be nested to any depth.
+    """
+
+    def read(state: Column, part: Column) -> Column:
+        opens, closes = part.isin("(", "<", "["), part.isin(")", ">", "]")
+        depth = state["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0)
+        outside = F.when((depth > 0) | closes, "").when(part == ",", _ITEM_END).otherwise(part)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], outside).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    outside = F.aggregate(F.regexp_extract_all(table_schema, F.lit(_PART), 0), start, read)["text"]
+    names = F.transform(F.split(outside, _ITEM_END), lambda it: F.regexp_extract(it, r"^\s*(`[^`]*`|[^\s`]+)", 1))
     return F.transform(F.filter(names, lambda n: n != ""), lambda n: F.replace(n, F.lit("`"), F.lit("")))
 
 

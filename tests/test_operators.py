@@ -343,3 +343,33 @@ def test_files_added_by_another_writer_are_copied(spark, ns):
     assert cp.clone_table(spark, table, f"{copy}_clone").code == SUCCESS
     grown = spark.read.schema(ENTRIES).parquet(folder).count()
     assert grown > 6 and spark.table(copy).count() == spark.table(f"{copy}_clone").count() == grown
+
+
+def test_repair_empties_a_null_partition_and_keeps_the_others(spark, ns):
+    db = ns("repair")
+    source, copy = f"{db}.whole", f"{db}.drifted"
+    good = spark.createDataFrame([(1, "x", 1), (2, "x", None), (3, "y", 1)], "id int, p string, q int")
+    surplus = spark.createDataFrame([(4, None, 1), (5, None, None)], "id int, p string, q int")
+    good.write.partitionBy("p", "q").saveAsTable(source)
+    good.union(surplus).write.partitionBy("p", "q").saveAsTable(copy)
+    outcome = cp.repair_copy(spark, source, copy)
+    assert outcome.code == SUCCESS, outcome.description
+    assert sorted(r.id for r in spark.table(copy).collect()) == [1, 2, 3]
+
+
+def test_failed_resync_keeps_the_old_target(spark, ns, monkeypatch):
+    db = ns("resync")
+    source, other, target = f"{db}.moved", f"{db}.former", f"{db}.exposed"
+    spark.range(3).write.saveAsTable(source)
+    spark.range(5).write.saveAsTable(other)
+    assert rg.register_table(spark, other, target).code == SUCCESS
+
+    def fail(*args, **kwargs):
+        raise MigrationError("made up for the test")
+
+    monkeypatch.setattr(rg, "verify", fail)
+    action, outcome = rg.resync_table(spark, source, target)
+    assert (action, outcome.code, spark.table(target).count()) == ("RECREATE", FAILED, 5)
+    monkeypatch.undo()
+    action, outcome = rg.resync_table(spark, source, target)
+    assert (action, outcome.code, spark.table(target).count()) == ("RECREATE", SUCCESS, 3)

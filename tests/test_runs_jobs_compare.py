@@ -122,3 +122,12 @@ def test_stamp_lineage_matches_sql(spark, data_root, sub):
     d = f"{data_root}/{sub}"
     got = runs.stamp_lineage_job(spark, d).select("object_id", "method", "target_name", "stamped_at")
     assert_matches_sql(got, runs.STAMP_LINEAGE_SQL, d)
+
+
+@pytest.mark.parametrize("columns", [["id", "name"], ["id", "string(v) v"], ["v", "id"], ["id", "v", "1 extra"]])
+def test_changed_columns_are_a_schema_mismatch(spark, scratch, columns):
+    source = spark.range(2).selectExpr("id", "id v", "id name")
+    source.select("id", "v").write.parquet(f"{scratch}/legacy_entries.parquet")
+    source.selectExpr(*columns).write.parquet(f"{scratch}/migrated_entries.parquet")
+    for job in (compare.count_reconcile_job, compare.reconcile_report_job):
+        assert job(spark, scratch).first().verdict == "SCHEMA_MISMATCH"

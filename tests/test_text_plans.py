@@ -1,6 +1,7 @@
 """DDL, function and view plans against the brute-force oracles in tests/brute.py."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablemigrate.plans import ddl, function_catalog as fc, view_graph as vg
 from tests import brute
@@ -149,3 +150,10 @@ def test_view_dependency_levels(spark, data_root, sub):
         else:
             lv = level(v)
             assert got[v] == ((lv, "OK") if lv is not None else (None, "CYCLE")), v
+
+
+def test_column_names_beside_deeply_nested_types(spark):
+    deep = "STRUCT<a: " * 6 + "INT" + ">" * 6
+    text = f"k DECIMAL(10,2) COMMENT 'a, (b', `v, 1` {deep}, w MAP<STRING, ARRAY<INT>>"
+    found = spark.createDataFrame([(text,), (None,)], "t string").select(ddl.schema_column_names(F.col("t"))).collect()
+    assert [r[0] for r in found] == [["k", "v, 1", "w"], None]
