@@ -8,10 +8,11 @@ shingles, so it rules out pairs of short texts without error.  Pairs that pass a
 on the full sets.
 
 A band can hold a great many near copies of one text, so not all of its pairs are compared in
-full.  Every class is first compared with one centre of its bands, and those left over with
-the class of another group in their bands whose sketch is nearest, which joins nearly all
-near copies.  All pairs that are still in different groups, and that sizes and sketches allow,
-are then compared in full; so no link that could join two groups is left out.
+full.  In a few turns, each class outside a band's largest group is compared with one member of
+that group, another one in each turn, and of all its bands the member with the nearest sketch
+is taken.  That joins nearly all near copies, in work that grows with the number of classes.
+All pairs that are still in different groups, and that sizes and sketches allow, are then
+compared in full; so no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ BAND_ROWS = 5
 SKETCH_LONGS = 8
 #: Odds of missing a pair that is just alike enough.
 MISSES = 1e-5
-#: Comparisons with centres and nearest classes before the full one.
-ROUNDS = 3
+#: Comparisons with members of the largest groups before the full one.
+ROUNDS = 2
 #: Members of a band that one task compares with the others.
 BLOCK = 1000
 
@@ -190,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
     sketches = sketches.groupBy("class").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     possible = may_be_alike(similarity, bands * BAND_ROWS)
 
-    links, labels = None, None
+    labels = None
     for turn in range(ROUNDS + 1):
         label = F.col("class")
         current = members.select("class", "band")
@@ -198,26 +199,22 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
             current = current.join(labels, F.col("class") == F.col("node"), "left")
             label = F.coalesce("label", "class")
         current = current.select("class", "band", label.alias("label"))
-        if turn == 0:
-            order = F.struct(F.xxhash64("class").alias("order"), F.col("class"))
-            centres = current.groupBy("band").agg(F.min(order).alias("centre"))
-            pairs = (
-                current.join(centres, "band")
-                .where(F.col("class") != F.col("centre.class"))
-                .groupBy("class")
-                .agg(F.min("centre").alias("centre"))
-                .select(F.col("centre.class").alias("a"), F.col("class").alias("b"))
-            )
-            for side in "ab":
-                pairs = pairs.join(sketches.toDF(side, f"size_{side}", f"sketch_{side}"), side)
-            pairs = pairs.where(possible).select("a", "b")
+        order = F.struct(F.xxhash64(F.lit(turn), "class").alias("order"), F.col("class"))
+        groups = current.groupBy("band", "label").agg(F.count("*").alias("n"), F.min(order).alias("centre"))
+        main = groups.groupBy("band").agg(
+            F.max_by(F.struct("label", "centre.class"), F.struct("n", "label")).alias("main"),
+            F.count("*").alias("groups"),
+            F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"),
+        )
+        main = main.where("groups > 1").select("band", "blocks", F.col("main.label").alias("main"), F.col("main.class").alias("b"))
+        if turn < ROUNDS:
+            centres = main.join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+            pairs = current.withColumnRenamed("class", "a").join(centres, "band").where("label != main")
+            pairs = pairs.join(sketches.toDF("a", "size_a", "sketch_a"), "a").where(possible)
+            near = F.min(F.struct(distance(SKETCH_LONGS).alias("distance"), F.col("b"))).alias("near")
+            pairs = pairs.groupBy("a").agg(near).select("a", F.col("near.b").alias("b"))
         else:
-            main = current.groupBy("band", "label").count().groupBy("band").agg(
-                F.max_by("label", F.struct("count", "label")).alias("main"),
-                F.count("*").alias("groups"),
-                F.ceil(F.sum("count") / BLOCK).cast("int").alias("blocks"),
-            )
-            mixed = current.join(main.where("groups > 1").drop("groups"), "band").join(sketches, "class")
+            mixed = current.join(main.drop("b"), "band").join(sketches, "class")
             block = F.pmod(F.xxhash64("class"), "blocks").cast("int")
             left = mixed.where("label != main").select("band", block, "label", "class", "size", "sketch")
             blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -226,13 +223,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
             right = right.toDF("band", "block", "label_b", "b", "size_b", "sketch_b").repartition(tasks, "band", "block")
             # Bitmaps are compared where the band is joined, so only possible pairs move on.
             pairs = left.join(right, ["band", "block"]).where((F.col("label_a") != F.col("label_b")) & possible)
-            if turn < ROUNDS:
-                near = F.min(F.struct(distance(SKETCH_LONGS).alias("distance"), F.xxhash64(F.lit(turn), "b"), "b"))
-                pairs = pairs.groupBy("a").agg(near.alias("near")).select("a", F.col("near.b").alias("b"))
             pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        confirmed(pairs, sets, similarity).write.mode("append").parquet(f"{folder}/links")
-        links = spark.read.schema("a binary, b binary").parquet(f"{folder}/links")
-        labels = connected_components(links)
+        links = confirmed(pairs, sets, similarity)
+        # Groups found before enter as one link for each member, which says all about them.
+        labels = connected_components(links if labels is None else links.union(labels.where("node != label")))
 
     grouped = (
         classes.select("class", "doc_id")
