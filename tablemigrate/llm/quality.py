@@ -122,7 +122,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    """Score every document, having learnt from the labels of the folds that aren't held out."""
+    """Score every document, having learnt from the labels of the folds that aren't held out.
+
+    The result has the columns ``keep`` and ``score``, which replaces a column of that name.
+    NULL counts as the empty text, repeated rows get equal scores, and an empty table stays empty.
+    """
     model = train(docs, labels.where(remainder("doc_id", FOLDS) != HELD_OUT))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_scores(docs, keep, lambda texts: shared.value.score(texts))
