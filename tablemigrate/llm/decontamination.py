@@ -1,14 +1,19 @@
 """Find benchmark items in documents, also with other numbers, names or units in them.
 
 Texts become templates: numbers, units and names give way to typed placeholders.  Windows of
-five template words are hashed and joined with those of the benchmark.  An item counts as
-leaked if a document holds at least half of its windows, and if what stands in for each of
-its values is the same throughout, as it is in a question with new parameters.
+five template words are hashed and joined with those of the benchmark.  A window of placeholders only
+is alike everywhere, so it is hashed by what they stand for.  An item counts as leaked if a
+document holds at least half of its windows, and if what stands in for each of its values is
+the same throughout, as it is in a question with new parameters.
+
+Windows may match in several places: in a series, crosswise, or because a document has an
+item in two versions.  So each window of an item counts only where most others match at the
+same distance, and one place or the whole document must meet both conditions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemigrate.llm.joins import counted
@@ -17,6 +22,10 @@ from tablemigrate.session import cut_lineage
 WINDOW = 5
 LEAST_COVERAGE = 0.5
 LEAST_CONSISTENT = 0.5
+#: Words that may be added to or missing from an item within one place.
+DRIFT = 16
+#: The place that is the whole document.
+EVERYWHERE = 1 << 40
 #: Units of measure and currencies, in lower case.
 UNITS = (
     "mm cm km mg kg lb oz ml kb mb gb tb hz khz mhz ghz kw kwh mph kmh "
@@ -59,9 +68,9 @@ def windows(text: str, key: str, rows: DataFrame) -> DataFrame:
 
     def window(i: Column) -> Column:
         parts = [F.get("marks", i + k) for k in range(WINDOW)]
-        return F.struct(
-            i.alias("at"), F.xxhash64(*parts).alias("template"), F.slice("hidden", i + 1, WINDOW).alias("values")
-        )
+        values = F.slice("hidden", i + 1, WINDOW)
+        template = F.when(F.forall(values, lambda v: v != 0), F.xxhash64(values)).otherwise(F.xxhash64(*parts))
+        return F.struct(i.alias("at"), template.alias("template"), values.alias("values"))
 
     every = F.transform(F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0))), window)
     return coded.where(size > 0).select(key, F.explode(every).alias("window")).select(key, "window.*")
@@ -73,40 +82,60 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row for each document and item: ``coverage`` (share of the item's windows),
     ``first_word`` and ``last_word`` (of the document, from 0), ``slots`` (distinct values
     that the item's placeholders stand for) and ``changed`` (those with another value here).
+    Of several places, the one with most of the item is given.
     Rows with NULL keys or texts, or without words, match nothing; an item shorter than a
     window is found only in a text that consists of it; repeated rows count once.
     """
+    pair = ["doc_id", "item_id"]
     sought = counted(windows("text", "item_id", benchmark.where("item_id is not null")).distinct())
     sizes = sought.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     theirs = sought.select("item_id", "template", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
     hits = cut_lineage(windows("text", "doc_id", docs.where("doc_id is not null")).join(theirs, "template"))
 
-    covered = hits.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("item_at").alias("found"),
+    enough = F.col("found") >= LEAST_COVERAGE * F.col("windows")
+    covered = hits.groupBy(pair).agg(F.countDistinct("item_at").alias("found"))
+    covered = counted(covered.join(counted(sizes), "item_id").where(enough).select(*pair, "windows"))
+
+    values = F.filter(F.arrays_zip("item_values", "values"), lambda p: p["item_values"] != 0)
+    same = F.coalesce(F.forall("pairs", lambda p: p["item_values"] == p["values"]), F.lit(True))
+    line = Window.partitionBy(*pair, "shift")
+    aligned = (
+        hits.join(covered, pair)
+        .select(*pair, "windows", "item_at", "at", (F.col("at") - F.col("item_at")).alias("shift"), values.alias("pairs"))
+        .distinct()
+        .withColumn("strength", F.struct(F.count("*").over(line), F.count_if(same).over(line), "shift"))
+    )
+    # Two overlapping ranges of distances hold all that lie close together.
+    near = F.floor(F.col("shift") / DRIFT)
+    place = [*pair, "place"]
+    chosen = (
+        aligned.withColumn("place", F.explode(F.array(near, near + 1, F.lit(EVERYWHERE))))
+        .groupBy(*place, "windows", "item_at")
+        .agg(F.max_by(F.struct("at", "pairs"), "strength").alias("hit"))
+        .select(*place, "windows", "hit.*")
+    )
+    places = chosen.groupBy(*place, "windows").agg(
+        F.count("*").alias("found"),
         F.min("at").alias("first_word"),
         (F.max("at") + WINDOW - 1).alias("last_word"),
     )
-    covered = covered.join(counted(sizes), "item_id").where(
-        F.col("found") >= LEAST_COVERAGE * F.col("windows")
-    )
-    pairs = F.filter(F.arrays_zip("item_values", "values"), lambda p: p["item_values"] != 0)
     slots = (
-        hits.select("doc_id", "item_id", F.explode(pairs).alias("pair"))
-        .groupBy("doc_id", "item_id", F.col("pair.item_values").alias("value"))
+        chosen.select(*place, F.explode("pairs").alias("pair"))
+        .groupBy(*place, F.col("pair.item_values").alias("value"))
         .agg(F.min("pair.values").alias("least"), F.max("pair.values").alias("most"))
-        .groupBy("doc_id", "item_id")
+        .groupBy(place)
         .agg(
             F.count("*").alias("slots"),
             F.count_if(F.col("least") == F.col("most")).alias("consistent"),
             F.count_if((F.col("least") != F.col("value")) | (F.col("most") != F.col("value"))).alias("changed"),
         )
     )
-    return (
-        covered.join(slots, ["doc_id", "item_id"], "left")
+    found = (
+        places.where(enough)
+        .join(slots, place, "left")
         .where("slots is null or consistent >= slots * %s" % LEAST_CONSISTENT)
         .select(
-            "doc_id",
-            "item_id",
+            *pair,
             (F.col("found") / F.col("windows")).alias("coverage"),
             "first_word",
             "last_word",
@@ -114,6 +143,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.coalesce("changed", F.lit(0)).alias("changed"),
         )
     )
+    best = F.struct("coverage", -F.col("changed"), F.col("first_word") - F.col("last_word"), -F.col("first_word"))
+    row = F.struct("coverage", "first_word", "last_word", "slots", "changed")
+    return found.groupBy(pair).agg(F.max_by(row, best).alias("row")).select(*pair, "row.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

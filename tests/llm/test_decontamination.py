@@ -23,3 +23,25 @@ def test_copies_and_new_parameters_are_found(spark):
     found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, benchmark).collect()}
     assert set(found) == {(1, 10), (2, 10), (6, 12)}
     assert found[1, 10].changed == 0 and found[2, 10].changed == 2
+
+
+def test_series_and_several_versions_are_found(spark):
+    series = "What comes next: 2, 4, 8, 16, 32, 64, 128?"
+    names = "They invited Anna, Bruno, Carla, David, Emil, Frieda and Gustav to the party"
+    variant = ITEM.replace("30", "44").replace("12", "9").replace("after 5", "after 7")
+    numbers = " ".join(map(str, range(200, 400)))
+    docs = spark.createDataFrame(
+        [
+            (1, f"Question one. {series} Think about it."),
+            (2, f"We know that. {names} last week."),
+            (3, f"{variant}. {ITEM}. {variant.replace('44', '51')}."),
+            (4, f"{ITEM.replace('5 hours', '5 long hours')} and then {variant}"),
+            (5, f"a table of numbers {numbers}"),
+            (6, series.replace("2, 4, 8, 16, 32, 64, 128", "3, 6, 12, 24, 48, 96, 192")),
+        ],
+        "doc_id long, text string",
+    )
+    benchmark = spark.createDataFrame([(10, ITEM), (11, series), (12, names)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(1, 11), (2, 12), (3, 10), (4, 10), (6, 11)}
+    assert all(found[k].changed == 0 and found[k].coverage == 1 for k in [(1, 11), (2, 12), (3, 10)])
