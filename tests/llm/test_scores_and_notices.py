@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tablemigrate.llm.labelled import remainder
-from tablemigrate.llm.licenses import NOTICES, find_notices
+from tablemigrate.llm.licenses import NOTICES, find_notices, license_texts
 from tablemigrate.llm.quality import score_quality
 from tablemigrate.llm.toxicity import score_toxicity
 
@@ -55,3 +55,23 @@ def test_notices_are_found_with_changed_words(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "MIT")} and len(found) == 2
     first = next(r for r in found if r.doc_id == 1)
     assert (first.coverage, first.first_word, first.last_word) == (1.0, 2, 1 + len(notice.split()))
+
+
+def test_variants_of_licenses_are_told_apart(spark):
+    gnu = "the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = dict(license_texts())
+    expected = {
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        f"You can redistribute it and/or modify it under {gnu.format('Affero ', 3)}": "AGPL-3.0-or-later",
+        f"You can redistribute it and/or modify it under {gnu.format('Lesser ', 2.1)}": "LGPL-2.1-or-later",
+        f"You can redistribute it and/or modify it under {gnu.format('', 2)}": "GPL-2.0-or-later",
+        f"You can redistribute it and/or modify it under {gnu.format('', 3)}": "GPL-3.0-or-later",
+        "Released under the Unheard-of License": None,
+    } | {f"Some project. Copyright 2020 Its Authors. {text} End": name for name, text in texts.items()}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {}
+    for row in find_notices(docs).collect():
+        found.setdefault(row.doc_id, []).append(row.license)
+    assert {k: found.get(k) for k in range(len(expected))} == {k: n and [n] for k, n in enumerate(expected.values())}
