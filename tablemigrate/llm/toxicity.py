@@ -23,6 +23,7 @@ TRAINING_ROWS = 8_000
 THRESHOLD = 0.7
 #: Standard deviations by which a term's count among toxic documents must differ from its
 #: share, for it to have weights.  In long documents the many others would only add noise.
+#: A term that is neutral alone has weights if it deviates as much beside a telling one.
 LEAST_DEVIATION = 4.0
 FACTORS = 4
 EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~«»„“”‘’…–—¿¡"
@@ -73,6 +74,35 @@ def document_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np
     return np.divmod(pairs, max(1, len(known)))
 
 
+def telling_beside(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Which terms change the share of toxic documents among those with some ``telling`` term.
+
+    The evidence is the log-likelihood ratio, half the square of the deviation where counts are
+    large; small counts don't exceed it by chance.  More is asked for the more terms are tried.
+    """
+    least = LEAST_DEVIATION**2 / 2 + np.log(max(1, telling.sum()))
+    chosen = np.flatnonzero(telling[terms])
+    chosen = chosen[np.argsort(terms[chosen], kind="stable")]
+    cuts = np.flatnonzero(np.diff(terms[chosen])) + 1
+    beside = np.split(rows[chosen], cuts) if len(chosen) else []
+    # One document adds at most the logarithm of their number, so rarer terms cannot reach it.
+    tried = ~telling & (np.bincount(terms, minlength=len(telling)) * np.log(max(2, len(labels))) >= least)
+    kept, size = tried[terms], tried.sum()
+    rows, terms = rows[kept], (np.cumsum(tried) - 1)[terms[kept]]
+    starts, found = np.searchsorted(rows, np.arange(len(labels) + 1)), np.zeros(size, bool)
+    for docs in beside:
+        lengths = starts[docs + 1] - starts[docs]
+        at = np.arange(lengths.sum()) + np.repeat(starts[docs] - np.cumsum(lengths) + lengths, lengths)
+        both = np.bincount(terms[at], minlength=size)
+        toxic = np.bincount(terms[at], np.repeat(labels[docs], lengths), size)
+        share = np.clip(labels[docs].mean(), 1e-9, 1 - 1e-9)
+        own = np.clip(toxic / np.maximum(both, 1), 1e-9, 1 - 1e-9)
+        found |= toxic * np.log(own / share) + (both - toxic) * np.log((1 - own) / (1 - share)) >= least
+    result = np.zeros(len(telling), bool)
+    result[tried] = found
+    return result
+
+
 def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 5_000, seed: int = 1) -> Machine:
     """Fit by mini-batch gradient descent with a step of its own for each parameter.
 
@@ -83,6 +113,7 @@ def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, steps: int = 5_
     known, terms, counts = np.unique(terms, return_inverse=True, return_counts=True)
     toxic = np.bincount(terms, labels[rows], len(known))
     telling = np.abs(toxic - counts * share) >= LEAST_DEVIATION * np.sqrt(counts * share * (1 - share))
+    telling |= telling_beside(rows, terms, labels, telling)
     kept, number = telling[terms], np.cumsum(telling) - 1
     rows, terms, known = rows[kept], number[terms[kept]], known[telling]
     starts = np.searchsorted(rows, np.arange(len(labels) + 1))

@@ -99,3 +99,21 @@ def test_pairs_of_terms_count_beyond_their_sum():
     place = np.searchsorted(model.terms, [1, 2])
     one, other, both = model.margin(np.array([place[0], place[1], *place]), np.array([0, 1, 2, 4]))
     assert both > 0 > max(one, other)
+
+
+def test_a_neutral_term_counts_beside_a_telling_one():
+    # Made-up terms: 1 is as often toxic as any, but always is beside 2, which is mostly harmless without it.
+    rng = np.random.default_rng(1)
+    has = rng.random((8000, 40)) < 0.3
+    has[:, :4] = False
+    has[:400, 1] = True
+    has[:20, 2] = has[400:440, 2] = True
+    has[1000:1380, 3] = True
+    labels = np.zeros(8000)
+    labels[:20] = labels[1000:1380] = 1
+    rows, terms = np.nonzero(has)
+    model = fit(rows, terms.astype(np.uint64), labels)
+    assert {1, 2, 3} <= set(model.terms.tolist())
+    place = np.searchsorted(model.terms, [1, 2])
+    one, other, both = model.margin(np.array([place[0], place[1], *place]), np.array([0, 1, 2, 4]))
+    assert both > 0 > max(one, other)
