@@ -9,10 +9,15 @@ the same throughout, as it is in a question with new parameters.
 Windows may match in several places: in a series, crosswise, or because a document has an
 item in two versions.  So each window of an item counts only where most others match at the
 same distance, and one place or the whole document must meet both conditions.
+
+A long unbroken run of an item's own words is a leak whatever its share of the item.  Items
+shorter than a window are looked for with windows of their own length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +27,8 @@ from tablemigrate.session import cut_lineage
 WINDOW = 5
 LEAST_COVERAGE = 0.5
 LEAST_CONSISTENT = 0.5
+#: Words that count as a leak if they stand in a document unchanged and in one piece.
+LONG_RUN = 50
 #: Words that may be added to or missing from an item within one place.
 DRIFT = 16
 #: The place that is the whole document.
@@ -38,14 +45,19 @@ UNITS = (
 NAME = "\x01"
 
 
-def windows(text: str, key: str, rows: DataFrame) -> DataFrame:
+def words_of(text: str) -> Column:
+    """The words of a text in lower case; ``NAME`` stands before those that are names."""
+    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
+    return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}\p{{M}}{NAME}]+"), lambda w: w != "")
+
+
+def windows(text: str, key: str, rows: DataFrame, short: Iterable[int] = ()) -> DataFrame:
     """``key`` and, for each window of its template, ``at``, ``template`` (a hash) and
     ``values`` (hashes of what its placeholders stand for).
 
     A text with fewer words than a window is one window; one without words has none.
+    Windows of the lengths ``short`` are added.
     """
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
-    words = F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}\p{{M}}{NAME}]+"), lambda w: w != "")
 
     def slot(word: Column) -> Column:
         return (
@@ -56,7 +68,7 @@ def windows(text: str, key: str, rows: DataFrame) -> DataFrame:
 
     # What a placeholder hides is hashed too; most texts have none, and then nothing is kept of it.
     hides = lambda w: (w < "a") | w.isin(UNITS)
-    coded = rows.select(F.col(key).alias(key), words.alias("words")).select(
+    coded = rows.select(F.col(key).alias(key), words_of(text).alias("words")).select(
         key,
         F.transform("words", lambda w: F.xxhash64(slot(w))).alias("marks"),
         F.when(
@@ -66,13 +78,16 @@ def windows(text: str, key: str, rows: DataFrame) -> DataFrame:
     )
     size = F.size("marks")
 
-    def window(i: Column) -> Column:
-        parts = [F.get("marks", i + k) for k in range(WINDOW)]
-        values = F.slice("hidden", i + 1, WINDOW)
+    def window(i: Column, length: int = WINDOW) -> Column:
+        parts = [F.get("marks", i + k) for k in range(length)]
+        values = F.slice("hidden", i + 1, length)
         template = F.when(F.forall(values, lambda v: v != 0), F.xxhash64(values)).otherwise(F.xxhash64(*parts))
         return F.struct(i.alias("at"), template.alias("template"), values.alias("values"))
 
-    every = F.transform(F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0))), window)
+    every = F.transform(F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0))), lambda i: window(i))
+    for length in short:
+        more = F.transform(F.sequence(F.lit(0), size - length), lambda i: window(i, length))
+        every = F.concat(every, F.when(size > length, more).otherwise(F.array()))
     return coded.where(size > 0).select(key, F.explode(every).alias("window")).select(key, "window.*")
 
 
@@ -83,41 +98,54 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``first_word`` and ``last_word`` (of the document, from 0), ``slots`` (distinct values
     that the item's placeholders stand for) and ``changed`` (those with another value here).
     Of several places, the one with most of the item is given.
-    Rows with NULL keys or texts, or without words, match nothing; an item shorter than a
-    window is found only in a text that consists of it; repeated rows count once.
+    Rows with NULL keys or texts, or without words, match nothing; repeated rows count once.
     """
     pair = ["doc_id", "item_id"]
-    sought = counted(windows("text", "item_id", benchmark.where("item_id is not null")).distinct())
+    items = benchmark.where("item_id is not null").select("item_id", "text")
+    length = F.size(words_of("text"))
+    short = items.where((length > 0) & (length < WINDOW))
+    lengths = sorted(row[0] for row in short.select(length).distinct().collect())
+    # Within a sentence, the first word of a short item may look like a name.
+    inside = short.select("item_id", F.concat(F.lit(", "), "text").alias("text"))
+    sought = counted(windows("text", "item_id", items.union(inside)).distinct())
     sizes = sought.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
+    widths = items.groupBy("item_id").agg(F.least(F.max(length), F.lit(WINDOW)).alias("width"))
+    sizes = sizes.join(widths, "item_id")
     theirs = sought.select("item_id", "template", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
-    hits = cut_lineage(windows("text", "doc_id", docs.where("doc_id is not null")).join(theirs, "template"))
+    hits = cut_lineage(windows("text", "doc_id", docs.where("doc_id is not null"), lengths).join(theirs, "template"))
 
     enough = F.col("found") >= LEAST_COVERAGE * F.col("windows")
+    run = LONG_RUN - WINDOW + 1  # windows
     covered = hits.groupBy(pair).agg(F.countDistinct("item_at").alias("found"))
-    covered = counted(covered.join(counted(sizes), "item_id").where(enough).select(*pair, "windows"))
+    covered = counted(covered.join(counted(sizes), "item_id").where(enough | (F.col("found") >= run)).select(*pair, "windows", "width"))
 
     values = F.filter(F.arrays_zip("item_values", "values"), lambda p: p["item_values"] != 0)
     same = F.coalesce(F.forall("pairs", lambda p: p["item_values"] == p["values"]), F.lit(True))
     line = Window.partitionBy(*pair, "shift")
+    alike = Window.partitionBy(*pair, "shift", "same")
     aligned = (
         hits.join(covered, pair)
-        .select(*pair, "windows", "item_at", "at", (F.col("at") - F.col("item_at")).alias("shift"), values.alias("pairs"))
+        .select(*pair, "windows", "width", "item_at", "at", (F.col("at") - F.col("item_at")).alias("shift"), values.alias("pairs"))
         .distinct()
-        .withColumn("strength", F.struct(F.count("*").over(line), F.count_if(same).over(line), "shift"))
+        .withColumn("same", same)
+        .withColumn("run", F.col("item_at") - F.dense_rank().over(alike.orderBy("item_at")))
+        .withColumn("long", F.col("same") & (F.count("*").over(Window.partitionBy(*pair, "shift", "same", "run")) >= run))
+        .withColumn("strength", F.struct("long", F.count("*").over(line), F.count_if("same").over(line), "shift"))
     )
     # Two overlapping ranges of distances hold all that lie close together.
     near = F.floor(F.col("shift") / DRIFT)
     place = [*pair, "place"]
     chosen = (
         aligned.withColumn("place", F.explode(F.array(near, near + 1, F.lit(EVERYWHERE))))
-        .groupBy(*place, "windows", "item_at")
-        .agg(F.max_by(F.struct("at", "pairs"), "strength").alias("hit"))
-        .select(*place, "windows", "hit.*")
+        .groupBy(*place, "windows", "width", "item_at")
+        .agg(F.max_by(F.struct("at", "pairs", "long"), "strength").alias("hit"))
+        .select(*place, "windows", "width", "hit.*")
     )
-    places = chosen.groupBy(*place, "windows").agg(
+    places = chosen.groupBy(*place, "windows", "width").agg(
         F.count("*").alias("found"),
+        F.max("long").alias("long"),
         F.min("at").alias("first_word"),
-        (F.max("at") + WINDOW - 1).alias("last_word"),
+        (F.max("at") + F.col("width") - 1).alias("last_word"),
     )
     slots = (
         chosen.select(*place, F.explode("pairs").alias("pair"))
@@ -131,9 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
     )
     found = (
-        places.where(enough)
-        .join(slots, place, "left")
-        .where("slots is null or consistent >= slots * %s" % LEAST_CONSISTENT)
+        places.join(slots, place, "left")
+        .where(F.col("long") | enough & F.expr("slots is null or consistent >= slots * %s" % LEAST_CONSISTENT))
         .select(
             *pair,
             (F.col("found") / F.col("windows")).alias("coverage"),

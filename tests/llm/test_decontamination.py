@@ -21,7 +21,7 @@ def test_copies_and_new_parameters_are_found(spark):
     )
     benchmark = spark.createDataFrame([(10, ITEM), (11, None), (12, "tiny item here")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, benchmark).collect()}
-    assert set(found) == {(1, 10), (2, 10), (6, 12)}
+    assert set(found) == {(1, 10), (2, 10), (6, 12), (7, 12)}
     assert found[1, 10].changed == 0 and found[2, 10].changed == 2
 
 
@@ -45,3 +45,21 @@ def test_series_and_several_versions_are_found(spark):
     found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, benchmark).collect()}
     assert set(found) == {(1, 11), (2, 12), (3, 10), (4, 10), (6, 11)}
     assert all(found[k].changed == 0 and found[k].coverage == 1 for k in [(1, 11), (2, 12), (3, 10)])
+
+
+def test_short_items_and_long_parts_are_found(spark):
+    passage = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(250)]
+    docs = spark.createDataFrame(
+        [
+            (1, "before it " + " ".join(passage[70:170]) + " after it"),
+            (2, "before it " + " ".join(passage[70:100]) + " after it"),
+            (3, "they asked about Blue whales in class"),
+            (4, "they asked about whales in blue water"),
+        ],
+        "doc_id long, text string",
+    )
+    benchmark = spark.createDataFrame([(10, " ".join(passage)), (11, "Blue whales")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(1, 10), (3, 11)}
+    assert (found[1, 10].first_word, found[1, 10].last_word) == (2, 101)
+    assert (found[3, 11].first_word, found[3, 11].last_word) == (3, 4)
