@@ -248,10 +248,21 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
 
 
 def without_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without those whose group has a smaller ``doc_id``."""
-    groups = near_duplicate_groups(docs, size, similarity)
-    dropped = counted(groups.where(~F.col("kept")).select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near duplicates, that with the smallest ``doc_id``.
+
+    Rows are compared by their own texts, so ``doc_id`` may be NULL, repeated, or stand for
+    several texts.  Rows without words all stay.
+    """
+    folder = new_folder(docs.sparkSession, "numbered")
+    # Stored, as numbers may change when rows are computed again.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = docs.sparkSession.read.parquet(folder)
+    groups = near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), size, similarity)
+    members = numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    dropped = counted(numbered.select("_row").join(kept, "_row", "left_anti"))
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

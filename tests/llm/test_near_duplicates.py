@@ -2,7 +2,7 @@
 
 import random
 
-from tablemigrate.llm.near_duplicates import near_duplicate_groups
+from tablemigrate.llm.near_duplicates import near_duplicate_groups, without_duplicates
 
 
 def brute_groups(rows, size, percent):
@@ -35,3 +35,11 @@ def test_groups_match_all_pairs(spark):
     found = near_duplicate_groups(docs, 3, 0.85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, 3, 85)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, three), (6, three), (6, four), (7, None), (None, "")]
+    kept = without_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, one), (None, two), (5, three), (6, four), (7, None), (None, "")]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
