@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tablemigrate.llm.words import column
+from tablemigrate.llm.words import by_bytes, column
 
 
 def remainder(key: str, number: int) -> Column:
@@ -39,7 +39,7 @@ def with_scores(docs: DataFrame, keep: list[str], score: Callable[[pa.Array], np
     keep = [c for c in keep if c.lower() != "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             scores = pa.array(score(column(batch, "text")).astype(float))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), scores], [*keep, "score"])
 

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemigrate.llm.words import column, mix, split_words, spread
+from tablemigrate.llm.words import by_bytes, column, mix, split_words, spread
 
 RUN = 3
 BAND = 4
@@ -209,7 +209,7 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, leas
             part = int(np.searchsorted(parts, at, "right")) - 1
             index[int(run)].append((part, int(at - parts[part])))
         keys = np.sort(np.fromiter(index, np.uint64, len(index)))
-        for batch in batches:
+        for batch in by_bytes(batches):
             marks, starts, place = word_marks(column(batch, "text"))
             at, runs = fingerprints(marks, starts)
             hit = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, runs), len(keys) - 1)] == runs)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tablemigrate.llm.components import connected_components
 from tablemigrate.llm.joins import counted
 from tablemigrate.llm.storage import new_folder
-from tablemigrate.llm.words import column, mix, split_words
+from tablemigrate.llm.words import by_bytes, column, mix, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -76,7 +76,7 @@ def signatures(docs: DataFrame, size: int, bands: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in batches:
+        for batch in by_bytes(batches):
             sets, starts = shingle_sets(column(batch, "text"), size)
             full = np.flatnonzero(np.diff(starts))
             at = starts[full]
@@ -178,7 +178,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, similarity: floa
     members = spark.read.parquet(f"{folder}/members")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             found, starts = shingle_sets(column(batch, "text"), size)
             lists = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("class"), lists.cast(pa.list_(pa.int64()))], ["class", "shingles"])

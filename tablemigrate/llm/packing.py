@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tablemigrate.llm.storage import new_folder
 from tablemigrate.llm.tokens import default_tokenizer, encoder
-from tablemigrate.llm.words import column
+from tablemigrate.llm.words import by_bytes, column
 
 CAPACITY = 2048
 END_ID = 0
@@ -159,7 +159,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             ids, begins = encoder(tokenizer).encode(column(batch, "text"))
             ids = np.insert(ids, begins[1:], end_id).astype("<u4")
             begins = begins + np.arange(len(begins))

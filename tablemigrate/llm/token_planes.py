@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablemigrate.llm.storage import locate, new_file, new_folder
 from tablemigrate.llm.tokens import default_tokenizer, encoder
-from tablemigrate.llm.words import column
+from tablemigrate.llm.words import by_bytes, column
 from tablemigrate.session import unique_suffix
 
 MAGIC = b"IDPLANES"
@@ -132,7 +132,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         name = f"{folder}/{number:06d}-{unique_suffix()}.planes"
         with new_file(name) as out:
             writer = PlaneWriter(out, bits=bits)
-            for batch in batches:
+            for batch in by_bytes(batches):
                 ids, begins = encoder(tokenizer).encode(column(batch, "text"))
                 ids = np.insert(ids, begins[1:], end_id)
                 writer.add(batch.column("doc_id").to_pylist(), (np.diff(begins) + 1).tolist(), ids)

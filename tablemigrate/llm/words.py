@@ -6,12 +6,16 @@ once, and what was found for it is spread over all places where the word stands.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of text that are worked on at once; the arrays made of them take many times as much.
+BATCH_BYTES = 4 << 20
+
 
 class Words(NamedTuple):
     """``codes[starts[i]:starts[i + 1]]`` are the words of text ``i``, as rows of ``distinct``."""
@@ -26,6 +30,23 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
 
 
+def by_bytes(batches: Iterable[pa.RecordBatch], name: str = "text", most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text, or of one longer text.
+
+    Spark cuts batches by rows, so a few long texts could fill a worker's memory.
+    """
+    for batch in batches:
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(name)), 0)).astype(np.int64)
+        first, held = 0, 0
+        for row, size in enumerate(sizes.tolist()):
+            if held and held + size > most:
+                yield batch.slice(first, row - first)
+                first, held = row, 0
+            held += size
+        if first < batch.num_rows:
+            yield batch.slice(first)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at the six ASCII white-space characters; empty texts have no words."""
     parts = pc.ascii_split_whitespace(texts.cast(pa.large_string()))

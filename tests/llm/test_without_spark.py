@@ -10,8 +10,10 @@ import pytest
 from tablemigrate.llm import archives, packing, sharding, token_planes
 from tablemigrate.llm.licenses import align
 from tablemigrate.llm.neighbours import search
+from tablemigrate.llm.quality import BUCKETS, DIMENSIONS, Embeddings
 from tablemigrate.llm.tokens import default_tokenizer, encoder
 from tablemigrate.llm.toxicity import fit
+from tablemigrate.llm.words import by_bytes, column
 
 
 def test_encoding_by_word_equals_encoding_whole_texts():
@@ -117,3 +119,16 @@ def test_a_neutral_term_counts_beside_a_telling_one():
     place = np.searchsorted(model.terms, [1, 2])
     one, other, both = model.margin(np.array([place[0], place[1], *place]), np.array([0, 1, 2, 4]))
     assert both > 0 > max(one, other)
+
+
+def test_scores_do_not_depend_on_how_batches_are_cut():
+    rng = np.random.default_rng(1)
+    model = Embeddings(rng.normal(size=(BUCKETS, DIMENSIONS)), rng.normal(size=(DIMENSIONS, 2)), np.zeros(2))
+    texts = [" ".join(f"word{k}" for k in rng.integers(0, 500, n)) for n in (2_000, 0, 5, 40_000, 3_000, 1, 900)]
+    batch = pa.record_batch({"text": [None, *texts], "row": range(8)})
+    parts = list(by_bytes([batch], most=20_000))
+    assert [r for p in parts for r in p["row"].to_pylist()] == list(range(8)) and len(parts) >= 3
+    assert all(p.num_rows == 1 or sum(len(t or "") for t in p["text"].to_pylist()) <= 20_000 for p in parts)
+    cut = np.concatenate([model.score(column(p, "text")) for p in parts])
+    assert np.allclose(cut, model.score(column(batch, "text")), rtol=0, atol=1e-9)
+    assert list(by_bytes([batch.slice(0, 0)])) == []
