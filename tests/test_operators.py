@@ -214,6 +214,33 @@ def test_refresh_after_a_stop_between_append_and_commit_leaves_no_duplicates(spa
     assert rows(spark.table(target)) == rows(spark.table(src))
 
 
+def test_a_file_that_arrives_during_a_copy_is_copied_once(spark, ns, monkeypatch):
+    src, files = f"{ns('src')}.busy", f"{ns.root}/busy files [1]"
+    frame(spark, ENTRIES, ODD_ROWS).write.partitionBy("value_date").parquet(files)
+    rg.create_external(spark, src, ENTRIES, "parquet", files, partition_by=["value_date"])
+    rg.recover_partitions(spark, src)
+    target, manifest = f"{ns('dst')}.busy", f"{ns('dst')}.busy_manifest"
+    write = cp.write_table
+
+    def write_while_others_do(df, *args):
+        frame(spark, ENTRIES, [dict(BASE, entry_id=9)]).write.mode("append").partitionBy("value_date").parquet(files)
+        write(df, *args)
+
+    for attempt, expected in enumerate(["first copy", "APPEND", "APPEND"]):
+        monkeypatch.setattr(cp, "write_table", write_while_others_do)
+        if attempt:
+            outcome, action = cp.refresh_copy(spark, src, target, manifest)
+            assert (outcome.code, action) == (SUCCESS, expected), outcome.description
+        else:
+            assert cp.copy_with_manifest(spark, src, target, manifest).code == SUCCESS
+        monkeypatch.setattr(cp, "write_table", write)
+        spark.catalog.refreshTable(src)
+        assert spark.table(src).count() == spark.table(target).count() + 1
+    assert cp.refresh_copy(spark, src, target, manifest)[1] == "APPEND"
+    assert rows(spark.table(target)) == rows(spark.table(src))
+    assert cp.refresh_copy(spark, src, target, manifest)[1] == "NOOP"
+
+
 @pytest.mark.parametrize("partitioned", [True, False])
 def test_repair_restores_source_multiset_and_is_idempotent(spark, ns, source, partitioned):
     copy = f"{ns('dst')}.drifted_{int(partitioned)}"
@@ -336,7 +363,8 @@ def test_files_added_by_another_writer_are_copied(spark, ns):
     assert cp.copy_with_manifest(spark, table, copy, manifest).code == SUCCESS
     # Plain files come and go without the session's knowledge.
     folder = describe_table(spark, table).location.removeprefix("file:")
-    part = next(f for f in os.listdir(folder) if f.startswith("part-"))
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    part = max(parts, key=lambda f: os.path.getsize(os.path.join(folder, f)))  # one may be empty
     with open(os.path.join(folder, part), "rb") as old, open(os.path.join(folder, f"part-new-{uuid.uuid4().hex}.parquet"), "wb") as new:
         new.write(old.read())
     cp.refresh_copy(spark, table, copy, manifest)
