@@ -17,11 +17,13 @@ from tablemigrate.functions.names import quote_name, split_name
 from tablemigrate.operators.copy import clone_table, externalize, rewrite_table
 from tablemigrate.operators.register import register_table
 from tablemigrate.operators.tables import FAILED, STATUS_FIELDS, STATUS_SCHEMA, Outcome
+from tablemigrate.operators.udfs import migrate_function
 from tablemigrate.operators.views import migrate_view
-from tablemigrate.sources.live_catalog import list_tables, table_exists
+from tablemigrate.sources.live_catalog import list_tables, list_user_functions, table_exists
 
 TABLE_STRATEGIES = ("clone", "clone_external", "ctas", "register", "externalize")
-STRATEGIES = TABLE_STRATEGIES + ("view",)
+STRATEGIES = TABLE_STRATEGIES + ("view", "function")
+OBJECT_TYPES = {"view": "VIEW", "function": "FUNCTION"}
 
 REPORT_COLUMNS = [
     "object_seq",
@@ -35,12 +37,15 @@ REPORT_COLUMNS = [
 
 def selected_objects(spark: SparkSession, namespace: str, strategy: str, names: list[str] | None) -> list[str]:
     """Objects of the strategy's kind in ``namespace``, all or the named ones, in name order."""
-    want_views = strategy == "view"
-    found = []
-    for name in list_tables(spark, namespace):
-        is_view = spark.catalog.getTable(quote_name(name)).tableType == "VIEW"
-        if is_view == want_views:
-            found.append(name)
+    if strategy == "function":
+        found = list_user_functions(spark, namespace)
+    else:
+        wanted = strategy == "view"
+        found = [
+            name
+            for name in list_tables(spark, namespace)
+            if (spark.catalog.getTable(quote_name(name)).tableType == "VIEW") == wanted
+        ]
     if names is not None:
         by_lower = {split_name(n)[-1].lower(): n for n in found}
         missing = [n for n in names if n.lower() not in by_lower]
@@ -67,6 +72,8 @@ def apply_strategy(
     if strategy == "view":
         src_ns, dst_ns = ".".join(split_name(source)[:-1]), ".".join(split_name(target)[:-1])
         return migrate_view(spark, source, target, {src_ns: dst_ns})
+    if strategy == "function":
+        return migrate_function(spark, source, target)
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
@@ -92,7 +99,7 @@ def migrate_schema(
         obj = split_name(source)[-1]
         target = source if strategy == "externalize" else f"{target_namespace}.{obj}"
         outcome = apply_strategy(spark, strategy, source, target, location_root)
-        outcome.object_type = "VIEW" if strategy == "view" else "TABLE"
+        outcome.object_type = OBJECT_TYPES.get(strategy, "TABLE")
         outcomes.append(outcome)
         if fail_fast and outcome.code == FAILED:
             break

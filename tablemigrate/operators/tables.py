@@ -236,6 +236,17 @@ def check_fresh_location(spark: SparkSession, location: str, source: TableInfo |
         raise MigrationError(f"Location {location} already holds files")
 
 
+def same_table(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two names mean one table: case and an implied catalog or schema don't matter."""
+    implied = [spark.catalog.currentCatalog(), spark.catalog.currentDatabase()]
+
+    def full(name: str) -> list[str]:
+        parts = split_name(name)
+        return [p.lower() for p in (implied[: 3 - len(parts)] + parts if len(parts) < 3 else parts)]
+
+    return full(one) == full(other)
+
+
 def tables_on_location(spark: SparkSession, location: str, databases: list[str], exclude: str) -> list[str]:
     """Tables of ``databases`` whose files lie in, or contain, ``location``."""
     users = []
@@ -244,7 +255,7 @@ def tables_on_location(spark: SparkSession, location: str, databases: list[str],
             if t.isTemporary or t.tableType == "VIEW":
                 continue
             name = f"{db}.{t.name}"
-            if name == exclude:
+            if same_table(spark, name, exclude):
                 continue
             info = describe_table(spark, name)
             if info.location and (inside(info.location, location) or inside(location, info.location)):
@@ -273,7 +284,8 @@ def sibling_name(name: str, suffix: str) -> str:
 
 
 def rename(spark: SparkSession, old: str, new: str) -> None:
-    spark.sql(f"ALTER TABLE {quote_name(old)} RENAME TO {quote_name(new)}")
+    within = split_name(new)[-2:]  # the session catalog takes no catalog in a new name
+    spark.sql(f"ALTER TABLE {quote_name(old)} RENAME TO {quote_name(within)}")
     if describe_table(spark, new).type == "MANAGED":  # files of external tables do not move
         repair_partitions(spark, new)
 

@@ -150,6 +150,19 @@ def test_externalize_partitioned_managed_table_keeps_rows(spark, ns):
     assert rows(spark.table(name)) == before
 
 
+@pytest.mark.parametrize("spelling", ["{0}.LEDGER", "spark_catalog.{0}.ledger", "ledger"])
+def test_externalize_knows_a_table_by_all_its_names(spark, ns, spelling):
+    db = ns("names")
+    frame(spark, ENTRIES, ODD_ROWS).write.saveAsTable(f"{db}.ledger")
+    spark.catalog.setCurrentDatabase(db)
+    try:
+        outcome = cp.externalize(spark, spelling.format(db), f"{ns.root}/{uuid.uuid4().hex}")
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert outcome.code == SUCCESS, outcome.description
+    assert describe_table(spark, f"{db}.ledger").type == "EXTERNAL" and spark.table(f"{db}.ledger").count() == 6
+
+
 def test_swap_rolls_back_when_the_final_check_fails(spark, ns, source):
     final = f"{ns('dst')}.final"
     spark.table(source).limit(2).write.saveAsTable(final)
@@ -271,6 +284,19 @@ def test_run_stops_at_first_failure_and_keeps_earlier_targets(spark, ns, source)
     assert [r["sync_status_code"] for r in full] == [SUCCESS] * 3
 
 
+def test_run_recreates_functions_that_read_the_target(spark, ns, source):
+    src, dst = source.rsplit(".", 1)[0], ns("fn_dst")
+    table = source.rsplit(".", 1)[1]
+    spark.createDataFrame([(1,)], "entry_id long").write.saveAsTable(f"{dst}.{table}")
+    spark.sql(f"CREATE FUNCTION {src}.entries() RETURNS BIGINT COMMENT 'made up' RETURN (SELECT count(*) FROM {source})")
+    spark.sql(f"CREATE FUNCTION {src}.twice(x INT COMMENT 'a number') RETURNS INT RETURN 2 * x")
+    for _ in range(2):
+        report = migrate_schema(spark, src, dst, "function").collect()
+        assert [(r.source_object_type, r.target_object_full_name, r.sync_status_code) for r in report] == [
+            ("FUNCTION", f"{dst}.entries", SUCCESS), ("FUNCTION", f"{dst}.twice", SUCCESS)], report
+    assert tuple(spark.sql(f"SELECT {src}.entries() > 1, {dst}.entries(), {dst}.twice(4)").first()) == (True, 1, 8)
+
+
 def test_status_log_load_quarantines_and_is_idempotent(spark, ns):
     t0 = dt.datetime(2026, 1, 1)
     ok = dict(status_id=1, run_id=1, run_strategy="clone", object_seq=1, started_at=t0,
