@@ -17,11 +17,14 @@ shorter than a window are looked for with windows of their own length.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemigrate.llm.joins import counted
+from tablemigrate.llm.storage import new_folder
 from tablemigrate.session import cut_lineage
 
 WINDOW = 5
@@ -41,48 +44,53 @@ UNITS = (
     "second seconds minute minutes hour hours day days week weeks month months year years "
     "percent degree degrees dollar dollars euro euros cent cents usd eur gbp"
 ).split()
-#: Put before words that are names: capitalised, but not at the start of a sentence.
+#: Put before words that may be names: all that are capitalised.
 NAME = "\x01"
+PLACEHOLDERS = ("<name>", "<number>", "<unit>")
 
 
-def words_of(text: str) -> Column:
-    """The words of a text in lower case; ``NAME`` stands before those that are names."""
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
+def words_of(text: str, plain: bool = False) -> Column:
+    """The words of a text in lower case; ``NAME`` stands before those that may be names.
+
+    With ``plain``, the first word of a sentence is none.  A number is one word, whatever
+    points and commas it has.
+    """
+    marked = F.regexp_replace(text, r"[.,](?<=\p{N}[.,])(?=\p{N})", "")
+    marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}\p{M}])(?=\p{Lu}\p{Ll})", NAME)
+    if plain:
+        marked = F.regexp_replace(marked, rf"(^|[.!?]\s+){NAME}", "$1")
     return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}\p{{M}}{NAME}]+"), lambda w: w != "")
 
 
-def windows(text: str, key: str, rows: DataFrame, short: Iterable[int] = ()) -> DataFrame:
-    """``key`` and, for each window of its template, ``at``, ``template`` (a hash) and
-    ``values`` (hashes of what its placeholders stand for).
+def windows(text: str, key: str, rows: DataFrame, short: Iterable[int] = (), values: bool = True, plain: bool = False) -> DataFrame:
+    """``key`` and, for each window of its template, ``at``, ``template`` (a hash) and, if asked
+    for, ``values`` (hashes of what its placeholders stand for).
 
     A text with fewer words than a window is one window; one without words has none.
     Windows of the lengths ``short`` are added.
     """
+    hides = lambda w: (w < "a") | w.isin(UNITS)
 
     def slot(word: Column) -> Column:
-        return (
-            F.when(word < "a", F.when(F.substring(word, 1, 1) == NAME, F.lit("<name>")).otherwise(F.lit("<number>")))
-            .when(word.isin(UNITS), F.lit("<unit>"))
-            .otherwise(word)
-        )
+        kind = F.when(F.substring(word, 1, 1) == NAME, F.lit("<name>")).otherwise(F.lit("<number>"))
+        return F.when(word < "a", kind).when(word.isin(UNITS), F.lit("<unit>")).otherwise(word)
 
-    # What a placeholder hides is hashed too; most texts have none, and then nothing is kept of it.
-    hides = lambda w: (w < "a") | w.isin(UNITS)
-    coded = rows.select(F.col(key).alias(key), words_of(text).alias("words")).select(
-        key,
-        F.transform("words", lambda w: F.xxhash64(slot(w))).alias("marks"),
-        F.when(
-            F.exists("words", hides),
-            F.transform("words", lambda w: F.when(hides(w), F.xxhash64(F.ltrim(w, F.lit(NAME)))).otherwise(0)),
-        ).alias("hidden"),
+    coded = rows.select(F.col(key).alias(key), words_of(text, plain).alias("words")).withColumn(
+        "marks", F.transform("words", lambda w: F.xxhash64(slot(w)))
     )
+    if values:
+        hidden = lambda w: F.when(hides(w), F.xxhash64(F.ltrim(w, F.lit(NAME)))).otherwise(0)
+        coded = coded.withColumn("hidden", F.transform("words", hidden))
     size = F.size("marks")
 
     def window(i: Column, length: int = WINDOW) -> Column:
         parts = [F.get("marks", i + k) for k in range(length)]
-        values = F.slice("hidden", i + 1, length)
-        template = F.when(F.forall(values, lambda v: v != 0), F.xxhash64(values)).otherwise(F.xxhash64(*parts))
-        return F.struct(i.alias("at"), template.alias("template"), values.alias("values"))
+        # The first word mostly settles that a window has more than placeholders.
+        empty = [F.coalesce(p.isin(*(F.xxhash64(F.lit(x)) for x in PLACEHOLDERS)), F.lit(True)) for p in parts]
+        told = F.xxhash64(F.transform(F.slice("words", i + 1, length), lambda w: F.ltrim(w, F.lit(NAME))))
+        template = F.when(reduce(and_, empty), told).otherwise(F.xxhash64(*parts))
+        shown = [F.slice("hidden", i + 1, length).alias("values")] if values else []
+        return F.struct(i.alias("at"), template.alias("template"), *shown)
 
     every = F.transform(F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0))), lambda i: window(i))
     for length in short:
@@ -105,19 +113,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     length = F.size(words_of("text"))
     short = items.where((length > 0) & (length < WINDOW))
     lengths = sorted(row[0] for row in short.select(length).distinct().collect())
-    # Within a sentence, the first word of a short item may look like a name.
-    inside = short.select("item_id", F.concat(F.lit(", "), "text").alias("text"))
-    sought = counted(windows("text", "item_id", items.union(inside)).distinct())
+    # The first word of a sentence may be a name or not, so items are known by both templates.
+    sought = counted(windows("text", "item_id", items).union(windows("text", "item_id", items, plain=True)).distinct())
     sizes = sought.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     widths = items.groupBy("item_id").agg(F.least(F.max(length), F.lit(WINDOW)).alias("width"))
     sizes = sizes.join(widths, "item_id")
     theirs = sought.select("item_id", "template", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
-    hits = cut_lineage(windows("text", "doc_id", docs.where("doc_id is not null"), lengths).join(theirs, "template"))
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
 
     enough = F.col("found") >= LEAST_COVERAGE * F.col("windows")
     run = LONG_RUN - WINDOW + 1  # windows
-    covered = hits.groupBy(pair).agg(F.countDistinct("item_at").alias("found"))
+    met = windows("text", "doc_id", docs, lengths, values=False).join(theirs.drop("item_values").distinct(), "template")
+    covered = met.groupBy(pair).agg(F.countDistinct("item_at").alias("found"))
     covered = counted(covered.join(counted(sizes), "item_id").where(enough | (F.col("found") >= run)).select(*pair, "windows", "width"))
+    # Few documents come this far, and only theirs are looked at in full.
+    some = docs.join(counted(covered.select("doc_id").distinct()), "doc_id", "left_semi")
+    hits = cut_lineage(windows("text", "doc_id", some, lengths).join(theirs, "template"))
 
     values = F.filter(F.arrays_zip("item_values", "values"), lambda p: p["item_values"] != 0)
     same = F.coalesce(F.forall("pairs", lambda p: p["item_values"] == p["values"]), F.lit(True))
@@ -176,10 +187,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no item; those without a ``doc_id`` stay."""
-    return docs.join(counted(find_leaks(docs, benchmark).select("doc_id").distinct()), "doc_id", "left_anti").select(
-        docs.columns
-    )
+    """The rows of ``docs`` whose own text holds no item, whatever their ``doc_id``."""
+    folder = new_folder(docs.sparkSession, "numbered")
+    # Stored, as numbers may change when rows are computed again.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = docs.sparkSession.read.parquet(folder)
+    leaks = find_leaks(numbered.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    dropped = counted(leaks.select(F.col("doc_id").alias("_row")).distinct())
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
