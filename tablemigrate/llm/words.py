@@ -34,17 +34,22 @@ def by_bytes(batches: Iterable[pa.RecordBatch], name: str = "text", most: int =
     """The same rows in batches of at most ``most`` bytes of text, or of one longer text.
 
     Spark cuts batches by rows, so a few long texts could fill a worker's memory.
+    Parts are copies: some Arrow functions misread views of a longer column.
     """
+
+    def part(batch: pa.RecordBatch, first: int, end: int) -> pa.RecordBatch:
+        return batch if end - first == batch.num_rows else batch.take(pa.array(np.arange(first, end)))
+
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(name)), 0)).astype(np.int64)
         first, held = 0, 0
         for row, size in enumerate(sizes.tolist()):
             if held and held + size > most:
-                yield batch.slice(first, row - first)
+                yield part(batch, first, row)
                 first, held = row, 0
             held += size
         if first < batch.num_rows:
-            yield batch.slice(first)
+            yield part(batch, first, batch.num_rows)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -9,6 +9,7 @@ import pytest
 
 from tablemigrate.llm import archives, packing, sharding, token_planes
 from tablemigrate.llm.licenses import align
+from tablemigrate.llm.near_duplicates import shingle_sets
 from tablemigrate.llm.neighbours import search
 from tablemigrate.llm.quality import BUCKETS, DIMENSIONS, Embeddings
 from tablemigrate.llm.tokens import default_tokenizer, encoder
@@ -132,3 +133,7 @@ def test_scores_do_not_depend_on_how_batches_are_cut():
     cut = np.concatenate([model.score(column(p, "text")) for p in parts])
     assert np.allclose(cut, model.score(column(batch, "text")), rtol=0, atol=1e-9)
     assert list(by_bytes([batch.slice(0, 0)])) == []
+    sets = [shingle_sets(column(p, "text"), 3) for p in parts]
+    whole, starts = shingle_sets(column(batch, "text"), 3)
+    assert (np.concatenate([found for found, _ in sets]) == whole).all()
+    assert np.concatenate([np.diff(s) for _, s in sets]).tolist() == np.diff(starts).tolist()
