@@ -16,7 +16,7 @@ from tablemigrate.llm.words import split_words, spread
 
 DEFAULT_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 
 
 def default_tokenizer() -> str:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; the arrays made of them take many times as much.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 
 
 class Words(NamedTuple):
