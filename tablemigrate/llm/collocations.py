@@ -37,7 +37,9 @@ PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 #: are counted, and the result stays the same.
 BITS = 1 << 26
 #: Phrases in one shard's automaton, and about as many in one range.
-SHARD = 4_000_000
+SHARD = 1_000_000
+#: Bytes of text whose phrases are listed at once.
+LISTED_BYTES = 1 << 20
 AUTOMATON = "part int, automaton binary"
 
 
@@ -84,7 +86,7 @@ def mark_words(batch: pa.RecordBatch) -> Marked:
     filled = np.flatnonzero(np.diff(offsets))
     before[offsets[filled]] = after[offsets[filled + 1] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    power, inverse = powers(max(22, int(len(raw)).bit_length()))
+    power, inverse = powers(max(20, int(len(raw)).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[raw] * power[: len(raw)], dtype=np.uint64)])
     rows = np.searchsorted(offsets, starts, "right") - 1
     langs = batch.column("lang").cast(pa.string()).fill_null(NO_LANGUAGE).dictionary_encode()
@@ -117,7 +119,13 @@ def bit_set(df: DataFrame, name: str) -> np.ndarray:
     found = longs.agg(F.expr(f"bit_or(shiftleft(1L, cast({place} % 64 as int)))").alias("bits")).toPandas()
     bits = np.zeros(BITS // 64, np.int64)
     bits[found["at"].to_numpy(int)] = found["bits"].to_numpy(np.int64)
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+    return bits.view(np.uint8)
+
+
+def holds(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which marks are in a set of bits, and maybe a few more."""
+    place = marks & np.uint64(BITS - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def pair_marks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -130,13 +138,12 @@ def phrases_at(words: Marked, frequent: np.ndarray, pairs: np.ndarray | None) ->
     Without ``pairs``, these are all pairs of frequent words.  With them, phrases go on while
     their pairs are frequent, and each frequent word is a phrase as well.
     """
-    low = np.uint64(BITS - 1)
-    marks, known = words.marks, frequent[words.marks & low]
+    marks, known = words.marks, holds(frequent, words.marks)
     tied = known[:-1] & known[1:] & (words.pieces[:-1] == words.pieces[1:])
     if pairs is None:
         at = np.flatnonzero(tied)
         return np.stack([marks[at], marks[at + 1]], axis=1)
-    tied &= pairs[pair_marks(marks[:-1], marks[1:]) & low]
+    tied &= holds(pairs, pair_marks(marks[:-1], marks[1:]))
     at = np.flatnonzero(tied)
     tied, after = np.concatenate([tied, np.zeros(LONGEST, bool)]), np.concatenate([marks, np.zeros(LONGEST, np.uint64)])
     columns, going = [marks[at]], np.ones(len(at), bool)
@@ -186,10 +193,9 @@ def ranges_of(phrases: np.ndarray, ranges: int) -> np.ndarray:
 
 def automata(docs: DataFrame, ranges: int, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
     """One automaton for each range, with all phrases that occur ``LEAST_COUNT`` times or more."""
-    known = docs.sparkSession.sparkContext.broadcast((np.packbits(frequent), None if pairs is None else np.packbits(pairs)))
+    known = docs.sparkSession.sparkContext.broadcast((frequent, pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = [None if x is None else np.unpackbits(x).view(bool) for x in known.value]
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def shard() -> pa.RecordBatch:
@@ -201,8 +207,8 @@ def automata(docs: DataFrame, ranges: int, frequent: np.ndarray, pairs: np.ndarr
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], ["part", "automaton"])
 
-        for batch in by_bytes(batches):
-            phrases = phrases_at(mark_words(batch), *sets)
+        for batch in by_bytes(batches, most=LISTED_BYTES):
+            phrases = phrases_at(mark_words(batch), *known.value)
             held.append(unite([phrases], [np.ones(len(phrases), np.int64)]))
             if sum(len(c) for _, c in held) >= SHARD:
                 yield shard()
