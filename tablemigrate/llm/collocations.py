@@ -38,7 +38,7 @@ PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 BITS = 1 << 26
 #: Phrases in one shard's automaton, and about as many in one range.
 SHARD = 1_000_000
-#: Bytes of text whose phrases are listed at once.
+#: Bytes of text whose words or phrases are listed at once.
 LISTED_BYTES = 1 << 20
 AUTOMATON = "part int, automaton binary"
 
@@ -100,7 +100,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``lang``, ``word``, ``mark`` and ``n`` (occurrences) of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, most=LISTED_BYTES):
             words = mark_words(batch)
             marks, first, n = np.unique(words.marks, return_index=True, return_counts=True)
             spans = zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)
