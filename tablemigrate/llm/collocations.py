@@ -302,7 +302,8 @@ def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (words.agg(F.sum("n")).first()[0] or 0) // SHARD)
     words = words.where(F.col("n") >= LEAST_COUNT)
     frequent = bit_set(words, "mark")
-    pairs = bit_set(unfold(automata(docs, ranges, frequent)), "pair")
+    # Stored first: uniting and unfolding in one stage would keep two Python workers a task.
+    pairs = bit_set(unfold(stored(automata(docs, ranges, frequent), "pairs")), "pair")
     united = stored(automata(docs, ranges, frequent, pairs), "automata")
 
     phrases = stored(unfold(united).drop("pair"), "phrases")
