@@ -16,7 +16,8 @@ from tablemigrate.plans.inventory import SOURCE_CATALOG, TABLE_TYPES, distinct_o
 from tablemigrate.plans.locations import ROOT_SCHEME, winning_mounts
 from tablemigrate.plans.runs import distinct_status
 from tablemigrate.plans.storage import latest_files
-from tablemigrate.plans.view_graph import reference_names, source_views
+from tablemigrate.plans.view_graph import reference_names, source_views, view_dependency_levels
+from tablemigrate.session import cut_lineage
 from tablemigrate.sources.tables import read_raw
 
 
@@ -182,3 +183,54 @@ def source_retirement_plan(objects: DataFrame, log: DataFrame, listings: DataFra
 def source_retirement_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("catalog_objects", "sync_status_log", "file_listings", "function_lines")
     return source_retirement_plan(*(read_raw(spark, data_dir, t) for t in tables))
+
+
+# --- view_readiness ---------------------------------------------------------------
+
+#: Ways to migrate an object that leave its rows readable in the target.
+MOVING_STRATEGIES = ["clone", "ctas", "sync_table", "sync_external"]
+
+
+def read_through_views(objects: DataFrame) -> DataFrame:
+    """``reader_id`` and ``object_id`` of all that a source view reads, itself or through other views.
+
+    Each turn follows one more link from the pairs found last, so there are as many turns as
+    the longest chain of views has links, and cycles end when they bring nothing new.
+    """
+    reads = cut_lineage(view_reads(objects).distinct())
+    onward = reads.toDF("object_id", "next_id")
+    found = last = reads
+    while not last.isEmpty():
+        further = last.join(onward, "object_id").select("reader_id", F.col("next_id").alias("object_id")).distinct()
+        last = cut_lineage(further.join(found, ["reader_id", "object_id"], "left_anti"))
+        found = found.union(last)
+    return found
+
+
+def view_readiness(objects: DataFrame, log: DataFrame) -> DataFrame:
+    """Per source view: READY once all tables beneath it are migrated, WAITING with those that
+    are not, or BROKEN when the view can never be created."""
+    tables = distinct_objects(objects, (F.col("catalog_name") == SOURCE_CATALOG) & (F.col("object_type") != "VIEW"))
+    moved = log.where(
+        (F.col("sync_status_code") == "SUCCESS")
+        & F.col("run_strategy").isin(MOVING_STRATEGIES)
+        & ~F.col("sync_command_status_code").eqNullSafe("DRY_RUN_SUCCESS")
+    ).select(F.lower("source_object_full_name").alias("key"), F.lit(True).alias("moved"))
+    named = tables.select("object_id", full_name().alias("name")).withColumn("key", F.lower("name"))
+    beneath = read_through_views(objects).join(named.join(moved.distinct(), "key", "left"), "object_id")
+    needs = beneath.groupBy(F.col("reader_id").alias("view_object_id")).agg(
+        F.count("*").alias("needs"), F.array_sort(F.collect_set(F.when(F.col("moved").isNull(), F.col("name")))).alias("waiting_for")
+    )
+    waiting_for = F.coalesce("waiting_for", F.array().cast("array<string>"))
+    status = F.when(F.col("status") != "OK", "BROKEN").when(F.size(waiting_for) > 0, "WAITING").otherwise("READY")
+    return view_dependency_levels(objects).join(needs, "view_object_id", "left").select(
+        "view_object_id",
+        F.col("view_name").alias("source_name"),
+        F.coalesce("needs", F.lit(0).cast("long")).alias("needs"),
+        waiting_for.alias("waiting_for"),
+        status.alias("status"),
+    )
+
+
+def view_readiness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return view_readiness(read_raw(spark, data_dir, "catalog_objects"), read_raw(spark, data_dir, "sync_status_log"))

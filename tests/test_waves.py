@@ -145,3 +145,33 @@ def test_retirement_names_all_that_speaks_against_it(spark, data_root, sub):
             expected[key] = (name_of(o), to, at, there, changed, readers[key], shared, "DROP" if drop else "KEEP")
     found = {r.object_id: tuple(r)[1:] for r in waves.source_retirement_plan_job(spark, d).collect()}
     assert found == expected and {r[-1] for r in found.values()} == {"DROP", "KEEP"}
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_readiness_equals_a_walk_through_the_views(spark, data_root, sub):
+    d = f"{data_root}/{sub}"
+    _, legacy, _, reads, _ = read_sources(d)
+    moved = {
+        r["name"]
+        for r in brute.rows(
+            """SELECT lower(source_object_full_name) AS name FROM sync_status_log
+            WHERE sync_status_code = 'SUCCESS' AND run_strategy IN ('clone', 'ctas', 'sync_table', 'sync_external')
+            AND sync_command_status_code IS DISTINCT FROM 'DRY_RUN_SUCCESS'""",
+            d,
+        )
+    }
+    levels = {r.view_object_id: r.status for r in waves.view_dependency_levels(T.read_raw(spark, d, "catalog_objects")).collect()}
+    expected = {}
+    for view in reads:
+        seen, todo = set(), [view]
+        while todo:
+            for key in reads.get(todo.pop(), ()):
+                if key not in seen:
+                    seen.add(key)
+                    todo.append(key)
+        tables = [legacy[k] for k in seen if k not in reads]
+        waiting = sorted({name_of(o) for o in tables if name_of(o).lower() not in moved})
+        status = "BROKEN" if levels[view] != "OK" else "WAITING" if waiting else "READY"
+        expected[view] = (name_of(legacy[view]), len(tables), waiting, status)
+    found = {r[0]: tuple(r)[1:] for r in waves.view_readiness_job(spark, d).collect()}
+    assert found == expected and len(found) > 1
