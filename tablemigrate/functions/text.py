@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,8 +51,3 @@ def blank_literals(text: Column) -> Column:
 def trim_ws(text: Column) -> Column:
     """Trim all leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
-def python_regex_escape(text: str) -> str:
-    """Escape text for use inside a Java regular expression literal."""
-    return re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", text)
