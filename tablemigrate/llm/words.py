@@ -35,6 +35,7 @@ def by_bytes(batches: Iterable[pa.RecordBatch], name: str = "text", most: int =
 
     Spark cuts batches by rows, so a few long texts could fill a worker's memory.
     Parts are copies: some Arrow functions misread views of a longer column.
+    Memory that Arrow freed but kept for later is given back after each batch.
     """
 
     def part(batch: pa.RecordBatch, first: int, end: int) -> pa.RecordBatch:
@@ -50,6 +51,7 @@ def by_bytes(batches: Iterable[pa.RecordBatch], name: str = "text", most: int =
             held += size
         if first < batch.num_rows:
             yield part(batch, first, batch.num_rows)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -57,7 +59,7 @@ def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     starts = np.asarray(parts.offsets).astype(np.int64)
     coded = parts.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
-    codes, distinct = np.asarray(coded.indices), coded.dictionary.to_pylist()
+    codes, distinct = np.asarray(coded.indices), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     starts = starts - starts[0]
     if "" in distinct:
         real = codes != distinct.index("")

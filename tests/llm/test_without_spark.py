@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablemigrate.llm import archives, packing, sharding, token_planes
+from tablemigrate.llm import archives, packing, sharding, token_planes, tokens
 from tablemigrate.llm.licenses import align
 from tablemigrate.llm.near_duplicates import shingle_sets
 from tablemigrate.llm.neighbours import search
@@ -28,6 +28,27 @@ def test_encoding_by_word_equals_encoding_whole_texts():
     assert [ids[i:j].tolist() for i, j in zip(begins, begins[1:], strict=False)] == [e.ids for e in expected]
 
 
+def test_lower_case_is_looked_up_for_letters_only():
+    own = tokens.Encoder(default_tokenizer())
+    texts = ["Word WORD word, Straße ÉTÉ été ªº µ", "<|ENDOFTEXT|> <|endoftext|> A<|ENDOFTEXT|>", "Don't DON'T AB12 ab12"]
+    ids, begins = own.encode(pa.array(texts))
+    expected = own.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids[i:j].tolist() for i, j in zip(begins, begins[1:], strict=False)] == [e.ids for e in expected]
+    assert "word" in own.known and "WORD" not in own.known
+
+
+def test_encoder_keeps_words_in_use_when_it_forgets_others(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    own, learnt = tokens.Encoder(default_tokenizer()), []
+    learn = own._learn
+    monkeypatch.setattr(own, "_learn", lambda words: learnt.append(set(words)) or learn(words))
+    for text in ("one two three four", "three four five", "four five"):
+        ids, _ = own.encode(pa.array([text]))
+        assert ids.tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert learnt[1] == {"five"} and learnt[2] == set()
+    assert "one" not in own.known
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits, tmp_path):
     ids = np.random.default_rng(1).integers(0, 2**32, 1003).astype(np.uint32)
