@@ -12,6 +12,9 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tablemigrate.llm.words import by_bytes, column
 
+#: Bytes of text that are scored or hashed at once; many tasks share a machine's memory.
+SCORED_BYTES = 1 << 20
+
 
 def remainder(key: str, number: int) -> Column:
     """A document's fold: the checksum of its key as text, modulo ``number``; 0 without a key."""
@@ -39,7 +42,7 @@ def with_scores(docs: DataFrame, keep: list[str], score: Callable[[pa.Array], np
     keep = [c for c in keep if c.lower() != "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, most=SCORED_BYTES):
             scores = pa.array(score(column(batch, "text")).astype(float))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), scores], [*keep, "score"])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemigrate.llm.labelled import remainder, training_sample, with_scores
+from tablemigrate.llm.labelled import SCORED_BYTES, remainder, training_sample, with_scores
 from tablemigrate.llm.toxicity import segment_sums, sigmoid
 from tablemigrate.llm.words import Words, by_bytes, column, mix, split_words, spread
 
@@ -106,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     """Fit on at most ``most`` labelled documents; their subwords are counted in Spark's tasks."""
 
     def count(batches):
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, most=SCORED_BYTES):
             words, starts, buckets = subwords(column(batch, "text"))
             parts = []
             for i, j in zip(words.starts, words.starts[1:], strict=False):

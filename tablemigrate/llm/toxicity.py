@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemigrate.llm.labelled import remainder, training_sample, with_scores
+from tablemigrate.llm.labelled import SCORED_BYTES, remainder, training_sample, with_scores
 from tablemigrate.llm.words import by_bytes, column, split_words
 
 FOLDS, HELD_OUT = 3, 1
@@ -147,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     """Fit on at most ``most`` labelled documents; their terms are hashed in Spark's tasks."""
 
     def terms(batches):
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, most=SCORED_BYTES):
             rows, found = document_terms(column(batch, "text"))
             cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
             parts = [found[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)]

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tablemigrate.llm.labelled import remainder
+from tablemigrate.llm.labelled import remainder, with_scores
 from tablemigrate.llm.licenses import NOTICES, find_notices, license_texts
 from tablemigrate.llm.quality import score_quality
 from tablemigrate.llm.toxicity import score_toxicity
@@ -75,3 +76,9 @@ def test_variants_of_licenses_are_told_apart(spark):
     for row in find_notices(docs).collect():
         found.setdefault(row.doc_id, []).append(row.license)
     assert {k: found.get(k) for k in range(len(expected))} == {k: n and [n] for k, n in enumerate(expected.values())}
+
+
+def test_texts_are_scored_a_megabyte_at_a_time(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 50_000).alias("text"))
+    sizes = with_scores(docs, ["doc_id"], lambda texts: np.full(len(texts), sum(map(len, texts.to_pylist())))).collect()
+    assert len(sizes) == 40 and max(r.score for r in sizes) <= 1 << 20
