@@ -35,6 +35,8 @@ CAPACITY = 2048
 END_ID = 0
 #: More groups round less; with these, plans stay within a thousandth of the least possible.
 GROUPS = 3000
+#: Bytes of text encoded at once: less takes more time, as words repeat less, and more takes more memory.
+ENCODED_BYTES = 2 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -159,7 +161,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, most=ENCODED_BYTES):
             ids, begins = encoder(tokenizer).encode(column(batch, "text"))
             ids = np.insert(ids, begins[1:], end_id).astype("<u4")
             begins = begins + np.arange(len(begins))

@@ -158,3 +158,26 @@ def test_scores_do_not_depend_on_how_batches_are_cut():
     whole, starts = shingle_sets(column(batch, "text"), 3)
     assert (np.concatenate([found for found, _ in sets]) == whole).all()
     assert np.concatenate([np.diff(s) for _, s in sets]).tolist() == np.diff(starts).tolist()
+
+
+def test_pieces_are_encoded_from_little_text_at_once(monkeypatch):
+    sizes = []
+
+    class Documents:
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    class Encoder:
+        def encode(self, texts):
+            sizes.append(texts.nbytes)
+            return np.zeros(len(texts), np.uint32), np.arange(len(texts) + 1)
+
+    monkeypatch.setattr(packing, "encoder", lambda path: Encoder())
+    cut = packing.token_pieces(Documents(), "any")
+    batch = pa.record_batch({"doc_id": list(range(28)), "text": ["a" * 100_000] * 28})
+    pieces = pa.Table.from_batches(cut([batch]))
+    assert pieces["doc_id"].to_pylist() == list(range(28)) and set(pieces["length"].to_pylist()) == {2}
+    assert len(sizes) == 2 and max(sizes) < 2.2e6
